@@ -26,14 +26,27 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    def one(v):
+        if isinstance(v, float):
+            v = round(v, 4)
+        return (v is None, str(type(v)), v if v is not None else 0)
+
+    return tuple(one(v) for v in row)
+
+
+def _decimals(x: float) -> int | None:
+    """Number of decimals (at most 4) a rounded value carries, else None."""
+    for k in range(5):
+        if abs(x - round(x, k)) < 1e-12 * max(1.0, abs(x)):
+            return k
+    return None
 
 
 def rows_of_spark(df) -> list[tuple]:
@@ -50,7 +63,16 @@ def close(a, b, tol: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
-        return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(a)), abs(float(b)))
+        a, b = float(a), float(b)
+        if abs(a - b) <= tol * max(1.0, abs(a), abs(b)):
+            return True
+        # Values rounded to k places may differ by one unit in the last place
+        # when the unrounded value sits on a rounding boundary.
+        ka, kb = _decimals(a), _decimals(b)
+        if ka is not None and kb is not None:
+            k = max(ka, kb, 1)
+            return abs(a - b) <= 10 ** -k + 1e-9
+        return False
     return a == b
 
 

@@ -3,23 +3,31 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from voucherflow.functions.text import trim_ws
+from voucherflow.functions.text import _expr, sql_text, trim_ws_sql
 
 # A calendar day written exactly as four-digit year, month and day.
-_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 # Optional sign, digits with at most one decimal point, optional exponent.
 # Spark's own cast would also accept NaN, inf, '1.5d' and hex floats.
-_DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def safe_date(col: Column) -> Column:
+def safe_date_sql(expr: str) -> str:
+    t = trim_ws_sql(expr)
+    return f"CASE WHEN {t} RLIKE {sql_text(ISO_DAY)} THEN try_to_date({t}, 'yyyy-MM-dd') END"
+
+
+def safe_double_sql(expr: str) -> str:
+    t = trim_ws_sql(expr)
+    return f"CASE WHEN {t} RLIKE {sql_text(DECIMAL_NUMBER)} THEN try_cast({t} AS DOUBLE) END"
+
+
+def safe_date(col) -> Column:
     """Parse a trimmed ``YYYY-MM-DD`` text naming a real day; else NULL."""
-    text = trim_ws(col)
-    return F.when(text.rlike(_ISO_DAY), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.expr(safe_date_sql(_expr(col)))
 
 
-def safe_double(col: Column) -> Column:
+def safe_double(col) -> Column:
     """Parse a trimmed plain or exponent decimal number; else NULL."""
-    text = trim_ws(col)
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    return F.expr(safe_double_sql(_expr(col)))

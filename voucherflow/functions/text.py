@@ -1,57 +1,91 @@
-"""Text normalisation for identifiers, cities, platforms and codes."""
+"""Text normalisation for identifiers, cities, platforms and codes.
+
+Each rule is written once as Spark SQL text (the ``*_sql`` functions, taking
+a SQL expression and returning one) and exposed as a ``Column``. Building a
+whole column from one SQL expression keeps plan construction cheap.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading or trailing Unicode white space: spaces, tabs, line breaks and
 # no-break spaces. Spark's own trim only removes the ASCII space.
-_EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
+EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
 
-# A word starts at the beginning of the text or after one of these characters.
-_WORD_BREAK_AFTER = r"(?U)(?<=[\s\-./(])"
+# A word starts at the beginning of the text or after white space or one of
+# the characters - . / (
+WORD_BREAK_AFTER = r"(?U)(?<=[\s\-./(])"
 
 # Canonical purchase channels and the spellings that map onto them.
 CANONICAL_PLATFORMS = ["app", "web", "touch"]
 PLATFORM_SYNONYMS = {"mobile": "app", "mobile app": "app", "desktop": "web"}
 
 
-def trim_ws(col: Column) -> Column:
+def sql_text(value: str) -> str:
+    """A Spark SQL raw string literal (no escape processing)."""
+    if "'" in value:
+        raise ValueError("literal must not contain a quote")
+    return f"r'{value}'"
+
+
+def _sql_list(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+def _expr(column) -> str:
+    return f"`{column}`" if isinstance(column, str) else column
+
+
+def trim_ws_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, {sql_text(EDGE_WHITESPACE)}, '')"
+
+
+def title_case_sql(expr: str) -> str:
+    words = f"split(lower({trim_ws_sql(expr)}), {sql_text(WORD_BREAK_AFTER)})"
+    return f"array_join(transform({words}, w -> concat(upper(substring(w, 1, 1)), substring(w, 2))), '')"
+
+
+def blank_to_null_sql(expr: str) -> str:
+    return f"nullif({trim_ws_sql(expr)}, '')"
+
+
+def canonical_platform_sql(expr: str) -> str:
+    key = f"lower({trim_ws_sql(expr)})"
+    branches = " ".join(f"WHEN {key} = '{s}' THEN '{t}'" for s, t in PLATFORM_SYNONYMS.items())
+    return f"CASE WHEN {key} IN ({_sql_list(CANONICAL_PLATFORMS)}) THEN {key} {branches} END"
+
+
+def platform_unknown_sql(expr: str) -> str:
+    known = CANONICAL_PLATFORMS + list(PLATFORM_SYNONYMS)
+    return f"coalesce(NOT lower({trim_ws_sql(expr)}) IN ({_sql_list(known)}), false)"
+
+
+def trim_ws(col) -> Column:
     """Remove leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(col, _EDGE_WHITESPACE, "")
+    if isinstance(col, Column):
+        return F.regexp_replace(col, EDGE_WHITESPACE, "")
+    return F.expr(trim_ws_sql(_expr(col)))
 
 
-def title_case(col: Column) -> Column:
+def title_case(col: str) -> Column:
     """Trim, lower-case, then upper-case the first letter of every word.
 
     Unlike ``initcap``, a word also starts after '-', '.', '/' or '(' so
     'STOKE-on-trent' becomes 'Stoke-On-Trent'.
     """
-    words = F.split(F.lower(trim_ws(col)), _WORD_BREAK_AFTER)
-    capitalised = F.transform(
-        words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, 2, 1 << 30))
-    )
-    return F.array_join(capitalised, "")
+    return F.expr(title_case_sql(_expr(col)))
 
 
-def blank_to_null(col: Column) -> Column:
+def blank_to_null(col: str) -> Column:
     """Trim, and turn an empty result into NULL; case is kept."""
-    return F.nullif(trim_ws(col), F.lit(""))
-
+    return F.expr(blank_to_null_sql(_expr(col)))
 
-def _platform_key(col: Column) -> Column:
-    return F.lower(trim_ws(col))
 
-
-def canonical_platform(col: Column) -> Column:
+def canonical_platform(col: str) -> Column:
     """Map a raw platform to app, web or touch; anything else becomes NULL."""
-    key = _platform_key(col)
-    out = F.when(key.isin(*CANONICAL_PLATFORMS), key)
-    for spelling, target in PLATFORM_SYNONYMS.items():
-        out = out.when(key == spelling, F.lit(target))
-    return out
+    return F.expr(canonical_platform_sql(_expr(col)))
 
 
-def platform_unknown(col: Column) -> Column:
+def platform_unknown(col: str) -> Column:
     """True only for a non-NULL platform that no rule recognises (empty included)."""
-    known = CANONICAL_PLATFORMS + list(PLATFORM_SYNONYMS)
-    return F.coalesce(~_platform_key(col).isin(*known), F.lit(False))
+    return F.expr(platform_unknown_sql(_expr(col)))

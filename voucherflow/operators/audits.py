@@ -53,7 +53,7 @@ def customer_trace(
             F.sum(gross * fx).alias("gross_bookings_usd"),
         ).select(F.lit(name).alias("layer"), "rows", "distinct_orders", "gross_bookings_usd")
 
-    raw_part = layer(raw, "raw", safe_double(F.col(GROSS)), safe_double(F.col(FX)))
+    raw_part = layer(raw, "raw", safe_double(GROSS), safe_double(FX))
     dedup_part = layer(deduped, "deduped", F.col(GROSS), F.col(FX))
     orders_part = layer(orders, "orders", F.col(GROSS), F.col(FX))
     model_part = customers.where(F.col(USER) == target).select(

@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voucherflow.functions import (
-    blank_to_null,
-    canonical_platform,
-    platform_unknown,
-    safe_date,
-    safe_double,
-    title_case,
-    trim_ws,
+from voucherflow.functions.casting import safe_date_sql, safe_double_sql
+from voucherflow.functions.text import (
+    blank_to_null_sql,
+    canonical_platform_sql,
+    platform_unknown_sql,
+    title_case_sql,
+    trim_ws_sql,
 )
 from voucherflow.operators.joins import broadcast_if_small
 from voucherflow.schema import (
@@ -47,9 +46,9 @@ def typed_orders(raw: DataFrame) -> DataFrame:
 
     Other columns, ``source_file`` included, keep their text. No row is dropped.
     """
-    casts = {DATE: safe_date(F.col(DATE))}
-    casts.update({c: safe_double(F.col(c)) for c in AMOUNT_COLUMNS})
-    return raw.select(*[casts.get(c, F.col(c)).alias(c) for c in TYPED_COLUMNS])
+    casts = {DATE: safe_date_sql(f"`{DATE}`")}
+    casts.update({c: safe_double_sql(f"`{c}`") for c in AMOUNT_COLUMNS})
+    return raw.selectExpr(*[f"{casts[c]} AS `{c}`" if c in casts else f"`{c}`" for c in TYPED_COLUMNS])
 
 
 def standardised_orders(typed: DataFrame) -> DataFrame:
@@ -60,18 +59,18 @@ def standardised_orders(typed: DataFrame) -> DataFrame:
     trimmed with blanks as NULL; status trimmed and lower-cased.
     """
     rules = {
-        USER: trim_ws(F.col(USER)),
-        ORDER: trim_ws(F.col(ORDER)),
-        PARENT: trim_ws(F.col(PARENT)),
-        CITY: title_case(F.col(CITY)),
-        COUNTRY: F.upper(trim_ws(F.col(COUNTRY))),
-        PLATFORM: canonical_platform(F.col(PLATFORM)),
-        PROMO: blank_to_null(F.col(PROMO)),
-        STATUS: F.lower(trim_ws(F.col(STATUS))),
-        "platform_unknown": platform_unknown(F.col(PLATFORM)),
-        "platform_raw": trim_ws(F.col(PLATFORM)),
+        USER: trim_ws_sql(f"`{USER}`"),
+        ORDER: trim_ws_sql(f"`{ORDER}`"),
+        PARENT: trim_ws_sql(f"`{PARENT}`"),
+        CITY: title_case_sql(f"`{CITY}`"),
+        COUNTRY: f"upper({trim_ws_sql(f'`{COUNTRY}`')})",
+        PLATFORM: canonical_platform_sql(f"`{PLATFORM}`"),
+        PROMO: blank_to_null_sql(f"`{PROMO}`"),
+        STATUS: f"lower({trim_ws_sql(f'`{STATUS}`')})",
+        "platform_unknown": platform_unknown_sql(f"`{PLATFORM}`"),
+        "platform_raw": trim_ws_sql(f"`{PLATFORM}`"),
     }
-    return typed.select(*[rules.get(c, F.col(c)).alias(c) for c in STANDARDISED_COLUMNS])
+    return typed.selectExpr(*[f"{rules[c]} AS `{c}`" if c in rules else f"`{c}`" for c in STANDARDISED_COLUMNS])
 
 
 def country_backfill_by_user(standardised: DataFrame) -> DataFrame:

@@ -64,8 +64,8 @@ def platform_canonical(raw: DataFrame) -> DataFrame:
     """Every raw platform spelling with its canonical value and row count."""
     return raw.groupBy(F.col(PLATFORM).alias("raw_platform")).agg(F.count(F.lit(1)).alias("rows")).select(
         "raw_platform",
-        canonical_platform(F.col("raw_platform")).alias(PLATFORM),
-        platform_unknown(F.col("raw_platform")).alias("platform_unknown"),
+        canonical_platform("raw_platform").alias(PLATFORM),
+        platform_unknown("raw_platform").alias("platform_unknown"),
         "rows",
     )
 
@@ -172,7 +172,7 @@ def scorecard(
 def late_arrivals(recent_raw: DataFrame, historical_raw: DataFrame, boundary: str = "2023-07-01") -> DataFrame:
     """Lines of the older period delivered only by the newer feed, per month,
     split into replays of historical lines and lines never seen before."""
-    late = recent_raw.select(safe_date(F.col(DATE)).alias("_date"), trim_ws(F.col(ORDER)).alias("_order")).where(
+    late = recent_raw.select(safe_date(DATE).alias("_date"), trim_ws(F.col(ORDER)).alias("_order")).where(
         F.col("_date") < F.lit(boundary).cast("date")
     )
     known = historical_raw.select(trim_ws(F.col(ORDER)).alias("_hist_order")).where(

@@ -24,9 +24,22 @@ def available() -> list[str]:
         for p in resources.files(__package__).iterdir()
         if p.name.endswith(".sql")
     ]
-    return sorted(n for n in names if n != CHAIN)
+    return sorted(n for n in names if n != CHAIN and not n.startswith("_"))
+
+
+def _expand(text: str) -> str:
+    """Replace ``{{part}}`` markers with the text of ``part.sql``."""
+    while "{{" in text:
+        start = text.index("{{")
+        end = text.index("}}", start)
+        text = text[:start] + _read(text[start + 2:end]).strip() + text[end + 2:]
+    return text
 
 
 def reference_sql(name: str) -> str:
-    """Full statement: the cleaning chain followed by ``name``'s query."""
-    return _read(CHAIN).rstrip().rstrip(",") + "\n" + _read(name)
+    """Full statement: the cleaning chain followed by ``name``'s query.
+
+    A query may continue the chain's list of common table expressions by
+    starting with a comma.
+    """
+    return _read(CHAIN).rstrip().rstrip(",") + "\n" + _expand(_read(name))
