@@ -102,14 +102,19 @@ def country_from_city(city_country: DataFrame) -> DataFrame:
     )
 
 
-def clean_orders(standardised: DataFrame, city_country: DataFrame) -> DataFrame:
+def clean_orders(
+    standardised: DataFrame, city_country: DataFrame, history: DataFrame | None = None
+) -> DataFrame:
     """Fill missing countries from the user's history, then from the city lookup.
 
     ``country_was_null`` records whether the standardised country was NULL.
-    Only rows with a NULL country take part in the joins; the rest pass
-    through untouched, so the shuffle carries just the rows being filled.
+    ``history`` is the full set of standardised rows the user backfill looks
+    at; it defaults to the rows being cleaned, and an incremental merge
+    passes all stored rows while cleaning only the affected ones. Only rows
+    with a NULL country take part in the joins; the rest pass through
+    untouched, so the shuffle carries just the rows being filled.
     """
-    backfill = country_backfill_by_user(standardised).select(
+    backfill = country_backfill_by_user(standardised if history is None else history).select(
         F.col(USER).alias("_bf_user"), F.col(COUNTRY).alias("_bf_country")
     )
     cities = broadcast_if_small(

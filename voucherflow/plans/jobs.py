@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voucherflow.operators import audits, catalog, cleaning, customers, lifecycle, quality, reports, revenue, rules
-from voucherflow.plans import refresh
+from voucherflow.plans import incremental, refresh
 from voucherflow.plans.inputs import Inputs
 from voucherflow.schema import FEED_COLUMNS
 
@@ -371,3 +371,28 @@ def data_dictionary_publish(spark: SparkSession, data_dir: str, as_of: str = DEF
 def full_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Run the whole chain and return the scorecard of the written tables."""
     return refresh.full_refresh(spark, Inputs(spark, data_dir), refresh.default_store(spark), as_of)
+
+
+# ---------------------------------------------------------------- incremental merges
+
+
+def _incremental_store(spark: SparkSession) -> "refresh.TableStore":
+    from voucherflow.sources import TableStore, resolve_work_dir
+
+    return TableStore(spark, f"{resolve_work_dir(spark)}/voucherflow_incremental")
+
+
+def orders_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders from the historical feed, then the recent feed merged in by order id."""
+    inputs = Inputs(spark, data_dir)
+    return incremental.orders_incremental_upsert(
+        spark, _incremental_store(spark), inputs.historical(), inputs.recent(), inputs.city_country()
+    )
+
+
+def master_customer_incremental(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Customer model from historical orders, refreshed for customers the recent feed touches."""
+    inputs = Inputs(spark, data_dir)
+    return incremental.master_customer_incremental(
+        spark, _incremental_store(spark), inputs.historical(), inputs.recent(), inputs.city_country(), as_of
+    )
