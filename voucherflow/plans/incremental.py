@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from voucherflow.operators import cleaning, customers
 from voucherflow.schema import COUNTRY, HISTORICAL, ORDER, ORDERS_COLUMNS, RECENT, USER
-from voucherflow.sources import TableStore, union_sources
+from voucherflow.sources import TableStore, ensure_checkpoint_dir, union_sources
 
 STANDARDISED_HISTORY = "incremental.standardised_batches"
 ORDERS = "incremental.orders"
@@ -38,6 +38,7 @@ def _replace(store: TableStore, df: DataFrame, name: str) -> DataFrame:
     The new rows are checkpointed to the cluster's checkpoint folder first,
     which cuts their lineage from the files about to be overwritten.
     """
+    ensure_checkpoint_dir(store.spark)
     return store.write(df.checkpoint(eager=True), name)
 
 
@@ -87,6 +88,7 @@ def merge_batch(
     Returns the new orders and the affected order ids. Only the affected ids
     are re-cleaned; the customer backfill still sees the whole history.
     """
+    ensure_checkpoint_dir(store.spark)
     batch_std = cleaning.standardised_orders(cleaning.typed_orders(union_sources(feeds)))
     history = store_batch(store, batch_std, batch_id).drop(BATCH)
     keys = affected_orders(history, batch_std).checkpoint(eager=True)
@@ -134,6 +136,7 @@ def master_customer_incremental(
 ) -> DataFrame:
     """Customer model from historical orders, then refreshed for the customers
     the recent feed touches."""
+    ensure_checkpoint_dir(spark)
     first = initial_load(store, {HISTORICAL: historical}, city_country, "historical")
     store.write(customers.master_customer(first, as_of), MASTER_CUSTOMER)
     before = store.read(ORDERS).checkpoint(eager=True)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voucherflow.operators import audits, catalog, cleaning, customers, lifecycle, quality, reports, revenue, rules
 from voucherflow.plans import incremental, refresh
 from voucherflow.plans.inputs import Inputs
+from voucherflow.streaming import feeds as streams
 from voucherflow.schema import FEED_COLUMNS
 
 # Run date of the customer model for the delivered feeds, which end in
@@ -396,3 +397,50 @@ def master_customer_incremental(spark: SparkSession, data_dir: str, as_of: str =
     return incremental.master_customer_incremental(
         spark, _incremental_store(spark), inputs.historical(), inputs.recent(), inputs.city_country(), as_of
     )
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_paths(spark: SparkSession, purpose: str) -> "streams.StreamPaths":
+    from voucherflow.sources import new_run_dir
+
+    return streams.StreamPaths(new_run_dir(spark, purpose))
+
+
+def _feed_glob(inputs: Inputs, table: str) -> str:
+    """The feed's files as a glob, so new files dropped beside them stream in."""
+    return f"{inputs.data_dir.rstrip('/')}/{table}*.parquet"
+
+
+def stream_monthly_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the recent feed until drained; return running monthly totals."""
+    inputs = Inputs(spark, data_dir)
+    inputs.recent()
+    paths = _stream_paths(spark, "stream_monthly_bookings")
+    streams.start_monthly_bookings(spark, _feed_glob(inputs, "feed_recent"), paths)
+    return streams.monthly_bookings_result(spark, paths)
+
+
+def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both feeds until drained; return running quality counts per feed."""
+    from voucherflow.schema import HISTORICAL, RECENT
+
+    inputs = Inputs(spark, data_dir)
+    paths = _stream_paths(spark, "stream_feed_quality")
+    sources = {HISTORICAL: _feed_glob(inputs, "feed_historical"), RECENT: _feed_glob(inputs, "feed_recent")}
+    streams.start_feed_quality(spark, sources, paths)
+    return streams.feed_quality_result(spark, paths)
+
+
+def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the recent feed into orders built from the historical feed."""
+    from voucherflow.sources import TableStore
+
+    inputs = Inputs(spark, data_dir)
+    paths = _stream_paths(spark, "feed_stream_ingest")
+    store = TableStore(spark, f"{paths.root}/tables")
+    streams.start_orders_ingest(
+        spark, _feed_glob(inputs, "feed_recent"), store, inputs.historical(), inputs.city_country(), paths
+    )
+    return store.read(incremental.ORDERS)

@@ -34,6 +34,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` usable: keep the cluster's checkpoint
+    folder when one is set, else use one under the work folder."""
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
+    root = checkpoint_root(spark)
+    sc.setCheckpointDir(root)
+    return root
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run's state."""
     return os.path.join(checkpoint_root(spark), purpose, uuid.uuid4().hex)
