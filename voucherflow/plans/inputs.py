@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voucherflow.operators import cleaning
-from voucherflow.sources import raw_union, read_city_country, read_column_notes, read_feed
+from voucherflow.sources import materialize, raw_union, read_city_country, read_column_notes, read_feed
 
 HISTORICAL_FEED = "feed_historical"
 RECENT_FEED = "feed_recent"
@@ -21,6 +21,7 @@ class Inputs:
 
     spark: SparkSession
     data_dir: str
+    _stored: dict = field(default_factory=dict, repr=False)
 
     def path(self, table: str) -> str:
         return f"{self.data_dir.rstrip('/')}/{table}.parquet"
@@ -58,3 +59,10 @@ class Inputs:
     def orders(self) -> DataFrame:
         """Published orders, built lazily from the raw feeds in one plan."""
         return cleaning.publish_orders(self.deduped())
+
+    def stored(self, layer: str) -> DataFrame:
+        """A layer written once per job, for jobs that read it in several
+        branches; see :func:`voucherflow.sources.materialize`."""
+        if layer not in self._stored:
+            self._stored[layer] = materialize(self.spark, getattr(self, layer)(), layer)
+        return self._stored[layer]

@@ -15,6 +15,7 @@ from voucherflow.plans import incremental, refresh
 from voucherflow.plans.inputs import Inputs
 from voucherflow.streaming import feeds as streams
 from voucherflow.schema import FEED_COLUMNS
+from voucherflow.sources import materialize
 
 # Run date of the customer model for the delivered feeds, which end in
 # February 2025.
@@ -93,16 +94,16 @@ def customer_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_activity(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return customers.customer_activity(Inputs(spark, data_dir).orders(), as_of)
+    return customers.customer_activity(Inputs(spark, data_dir).stored("orders"), as_of)
 
 
 def customer_segments(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return customers.customer_segments(Inputs(spark, data_dir).orders(), as_of)
+    return customers.customer_segments(Inputs(spark, data_dir).stored("orders"), as_of)
 
 
 def master_customer(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The customer model computed from the feeds, without writing it."""
-    return customers.master_customer(Inputs(spark, data_dir).orders(), as_of)
+    """The customer model computed from the feeds, without publishing it."""
+    return customers.master_customer(Inputs(spark, data_dir).stored("orders"), as_of)
 
 
 def monthly_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,7 @@ def monthly_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.trailing_revenue_mix(Inputs(spark, data_dir).orders())
+    return revenue.trailing_revenue_mix(Inputs(spark, data_dir).stored("orders"))
 
 
 def monthly_share_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +178,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def segment_monthly_bookings(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    orders = Inputs(spark, data_dir).orders()
+    orders = Inputs(spark, data_dir).stored("orders")
     return reports.segment_monthly_bookings(orders, customers.master_customer(orders, as_of))
 
 
@@ -205,7 +206,7 @@ def segment_migration(
     spark: SparkSession, data_dir: str, earlier_as_of: str = "2024-03-01", later_as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
     """Segment moves between a snapshot a year before the run date and the run date."""
-    return reports.segment_migration(Inputs(spark, data_dir).orders(), earlier_as_of, later_as_of)
+    return reports.segment_migration(Inputs(spark, data_dir).stored("orders"), earlier_as_of, later_as_of)
 
 
 # ---------------------------------------------------------------- profiles and audits
@@ -237,7 +238,8 @@ def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return quality.dedup_report(inputs.clean(), inputs.deduped())
+    clean = inputs.stored("clean")
+    return quality.dedup_report(clean, cleaning.deduped_orders(clean))
 
 
 def orders_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,13 +257,13 @@ def cross_feed_replays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    clean = inputs.clean()
+    clean = inputs.stored("clean")
     return quality.duplicate_order_conflicts(clean, cleaning.deduped_orders(clean), FEED_COLUMNS)
 
 
 def customer_count_audit(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    orders = inputs.orders()
+    orders = inputs.stored("orders")
     return audits.customer_count_audit(
         inputs.raw(), inputs.standardised(), orders, customers.master_customer(orders, as_of)
     )
@@ -271,7 +273,7 @@ def customer_trace(spark: SparkSession, data_dir: str, user: str | None = None,
     """Trace one customer through every layer; by default the one with most raw rows."""
     inputs = Inputs(spark, data_dir)
     raw = inputs.raw()
-    deduped = inputs.deduped()
+    deduped = inputs.stored("deduped")
     orders = cleaning.publish_orders(deduped)
     return audits.customer_trace(
         raw, deduped, orders, customers.master_customer(orders, as_of), user
@@ -279,7 +281,7 @@ def customer_trace(spark: SparkSession, data_dir: str, user: str | None = None,
 
 
 def reconcile_customers(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    orders = Inputs(spark, data_dir).orders()
+    orders = Inputs(spark, data_dir).stored("orders")
     return audits.reconcile_customers(orders, customers.master_customer(orders, as_of))
 
 
@@ -311,17 +313,21 @@ def rule_fx_inconsistent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def financial_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.financial_rule_audit(Inputs(spark, data_dir).orders())
+    return rules.financial_rule_audit(Inputs(spark, data_dir).stored("orders"))
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The 19-check scorecard computed over every layer in one plan."""
+    """The 19-check scorecard over every layer.
+
+    The projection-only layers are recomputed from the scans; the cleaned
+    and de-duplicated layers are written once, as each feeds several checks.
+    """
     inputs = Inputs(spark, data_dir)
     raw = inputs.raw()
     typed = cleaning.typed_orders(raw)
     std = cleaning.standardised_orders(typed)
-    clean = cleaning.clean_orders(std, inputs.city_country())
-    deduped = cleaning.deduped_orders(clean)
+    clean = inputs.stored("clean")
+    deduped = materialize(spark, cleaning.deduped_orders(clean), "deduped")
     orders = cleaning.publish_orders(deduped)
     return quality.scorecard(raw, typed, std, clean, deduped, orders, customers.master_customer(orders, as_of))
 

@@ -2,12 +2,13 @@
 
 from voucherflow.sources.feeds import FeedSchemaError, raw_union, read_feed, union_sources
 from voucherflow.sources.lookups import read_city_country, read_column_notes
-from voucherflow.sources.tables import TableStore, ensure_checkpoint_dir, new_run_dir, resolve_work_dir
+from voucherflow.sources.tables import TableStore, ensure_checkpoint_dir, materialize, new_run_dir, resolve_work_dir
 
 __all__ = [
     "FeedSchemaError",
     "TableStore",
     "ensure_checkpoint_dir",
+    "materialize",
     "new_run_dir",
     "raw_union",
     "read_city_country",

@@ -51,6 +51,21 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), purpose, uuid.uuid4().hex)
 
 
+def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the cluster's checkpoint folder and
+    read it back.
+
+    A job that uses the same intermediate rows in several branches reads
+    them from storage instead of recomputing the chain, and the written
+    table cuts the lineage, so a lost executor never forces a recompute
+    from the raw feeds. Reading Parquet back keeps column pruning for each
+    branch.
+    """
+    path = new_run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 class TableStore:
     """Named tables under ``root``; ``database.table`` maps to ``root/database/table``."""
 
