@@ -26,12 +26,19 @@ def resolve_work_dir(spark: SparkSession, setting: str = "spark.sql.warehouse.di
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; set one where it is unset."""
+    """The shared folder the cluster names for checkpoints.
+
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder;
+    only when neither is set (a local run) fall back to a folder under the
+    work folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = os.path.join(resolve_work_dir(spark), "_checkpoints")
-        spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    if root:
+        return root
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
+    return os.path.join(resolve_work_dir(spark), "_checkpoints")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
