@@ -18,7 +18,7 @@ from voucherflow.operators import catalog, cleaning, customers, quality
 from voucherflow.plans.inputs import Inputs
 from voucherflow.plans.views import monthly_view_sql, trailing_view_sql
 from voucherflow.schema import MASTER_CUSTOMER_COLUMNS, ORDERS_COLUMNS
-from voucherflow.sources import TableStore, resolve_work_dir
+from voucherflow.sources import TableStore, register_view, resolve_work_dir
 
 RAW_UNION = "staging.orders_raw_union"
 TYPED = "staging.orders_typed"
@@ -127,8 +127,8 @@ def master_customer_refresh(
 
 def register_revenue_views(spark: SparkSession, orders_table: str = ORDERS) -> None:
     """(Re)create both revenue-mix views as SQL over the orders table."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {MONTHLY_VIEW} AS {monthly_view_sql(orders_table)}")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {TRAILING_VIEW} AS {trailing_view_sql(orders_table)}")
+    register_view(spark, MONTHLY_VIEW, monthly_view_sql(orders_table))
+    register_view(spark, TRAILING_VIEW, trailing_view_sql(orders_table))
 
 
 def revenue_views(spark: SparkSession) -> DataFrame:

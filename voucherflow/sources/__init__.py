@@ -2,7 +2,7 @@
 
 from voucherflow.sources.feeds import FeedSchemaError, raw_union, read_feed, union_sources
 from voucherflow.sources.lookups import read_city_country, read_column_notes
-from voucherflow.sources.tables import TableStore, ensure_checkpoint_dir, materialize, new_run_dir, resolve_work_dir
+from voucherflow.sources.tables import TableStore, ensure_checkpoint_dir, materialize, new_run_dir, register_view, resolve_work_dir
 
 __all__ = [
     "FeedSchemaError",
@@ -14,6 +14,7 @@ __all__ = [
     "read_city_country",
     "read_column_notes",
     "read_feed",
+    "register_view",
     "resolve_work_dir",
     "union_sources",
 ]

@@ -73,6 +73,13 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def register_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
+    """Expose a report as a named view stored as SQL text, so every read
+    re-plans against the current state of the tables it names."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
+    return spark.table(name)
+
+
 class TableStore:
     """Named tables under ``root``; ``database.table`` maps to ``root/database/table``."""
 
