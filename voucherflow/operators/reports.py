@@ -104,17 +104,22 @@ def _months_between(later: Column, earlier: Column) -> Column:
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
-    """Active customers of each first-order month in each later month."""
+    """Active customers of each first-order month in each later month.
+
+    Every customer is active in their cohort month, so the cohort's size is
+    the active count at month 0; a window over the small aggregated result
+    reads it without a second pass over the lines.
+    """
     cm = _customer_months(orders).withColumn(
         "months_since_first", _months_between(F.col("order_month"), F.col("cohort_month"))
     )
     active = cm.groupBy("cohort_month", "months_since_first").agg(
         F.count(F.lit(1)).alias("active_customers")
     )
-    sizes = cm.where(F.col("months_since_first") == 0).groupBy("cohort_month").agg(
-        F.count(F.lit(1)).alias("cohort_size")
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month")
     )
-    return active.join(sizes, "cohort_month").select(
+    return active.withColumn("cohort_size", size).select(
         "cohort_month",
         "months_since_first",
         "active_customers",
@@ -152,13 +157,20 @@ def metric_trend(orders: DataFrame) -> DataFrame:
     monthly = per_customer.groupBy("order_month").agg(
         F.sum("_n").alias("orders"), F.count(USER).alias("customers"), F.sum("_g").alias("_gross")
     )
-    prev = monthly.select(
-        F.add_months(F.col("order_month"), 1).alias("_next_month"),
-        F.col("orders").alias("prev_orders"),
-        F.col("customers").alias("prev_customers"),
-        F.col("_gross").alias("_prev_gross"),
+    # The ordering window runs over one row per month. A month only has a
+    # previous value when the row before it is the calendar month before.
+    by_month = Window.orderBy("order_month")
+    adjacent = F.lag("order_month").over(by_month) == F.add_months(F.col("order_month"), -1)
+
+    def prev(col: str) -> Column:
+        return F.when(adjacent, F.lag(col).over(by_month))
+
+    joined = monthly.select(
+        "*",
+        prev("orders").alias("prev_orders"),
+        prev("customers").alias("prev_customers"),
+        prev("_gross").alias("_prev_gross"),
     )
-    joined = monthly.join(prev, monthly["order_month"] == prev["_next_month"], "left")
     return joined.select(
         "order_month",
         "orders",

@@ -69,12 +69,12 @@ def usd_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous order date and idle days per order line."""
-    return lifecycle.order_gaps(Inputs(spark, data_dir).orders())
+    return lifecycle.order_gaps(Inputs(spark, data_dir).stored("orders"))
 
 
 def order_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activation, reactivation or retained per order line."""
-    return lifecycle.order_classification(Inputs(spark, data_dir).orders())
+    return lifecycle.order_classification(Inputs(spark, data_dir).stored("orders"))
 
 
 def customer_latest_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def master_customer(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
 
 
 def monthly_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.monthly_revenue_mix(Inputs(spark, data_dir).orders())
+    return revenue.monthly_revenue_mix(Inputs(spark, data_dir).stored("orders"))
 
 
 def trailing_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
