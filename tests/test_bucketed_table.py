@@ -1,0 +1,39 @@
+"""A bucketed table rewrites only the buckets an update touches."""
+
+import glob
+import os
+
+from pyspark.sql import functions as F
+
+from voucherflow.sources import BucketedTable
+
+
+def _files(path):
+    return {os.path.dirname(f): os.path.getmtime(f) for f in glob.glob(f"{path}/_bucket=*/*.parquet")}
+
+
+def test_upsert_touches_only_its_buckets(spark, workdir):
+    path = os.path.join(workdir, "t")
+    table = BucketedTable(spark, path, "k", buckets=8)
+    base = spark.range(200).select(F.col("id").cast("string").alias("k"), F.col("id").alias("v"))
+    table.replace(base)
+    before = _files(path)
+    one = table.read().where("k = '7'").select("k")
+    bucket = one.select(table.bucket_of("k")).first()[0]
+    keys = spark.createDataFrame([("7",), ("new",)], "_k string")
+    rows = spark.createDataFrame([("7", 700), ("new", 1)], "k string, v long")
+    got = {r["k"]: r["v"] for r in table.upsert(rows, keys).collect()}
+    assert got["7"] == 700 and got["new"] == 1 and len(got) == 201
+    after = _files(path)
+    new_bucket = spark.createDataFrame([("new",)], "k string").select(table.bucket_of("k")).first()[0]
+    changed = {d for d in after if after[d] != before.get(d)}
+    assert {os.path.basename(d) for d in changed} <= {f"_bucket={bucket}", f"_bucket={new_bucket}"}
+
+
+def test_upsert_can_empty_a_bucket(spark, workdir):
+    path = os.path.join(workdir, "t")
+    table = BucketedTable(spark, path, "k", buckets=4)
+    table.replace(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long"))
+    keys = spark.createDataFrame([("a",)], "_k string")
+    got = table.upsert(spark.createDataFrame([], "k string, v long"), keys)
+    assert [tuple(r) for r in got.collect()] == [("b", 2)]

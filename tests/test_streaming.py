@@ -57,5 +57,5 @@ def test_orders_ingest_matches_full_rebuild_after_restart(spark, data_root, work
     streams.start_orders_ingest(spark, source, store, inputs.historical(), inputs.city_country(), paths)
     pq.write_table(second, os.path.join(source, "part-2.parquet"))
     streams.start_orders_ingest(spark, source, store, inputs.historical(), inputs.city_country(), paths)
-    got = store.read(incremental.ORDERS)
+    got = incremental.orders_table(store).read()
     assert diff_multisets(rows_of_spark(got), rows_of_spark(inputs.orders())) == []

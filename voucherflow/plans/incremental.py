@@ -1,6 +1,10 @@
 """Merging a newly arrived feed batch into stored orders and customer model,
 giving the same rows a full rebuild would.
 
+Orders and the customer model are stored in hash buckets of their key
+(:class:`voucherflow.sources.BucketedTable`), so a merge rewrites only the
+buckets holding affected keys.
+
 A batch can change rows it does not contain: a late row can supply the
 latest country for a customer's earlier lines, and a historical copy keeps
 priority over a newer one of the same order id. So the merge keeps every
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 
 from voucherflow.operators import cleaning, customers
 from voucherflow.schema import COUNTRY, HISTORICAL, ORDER, ORDERS_COLUMNS, RECENT, USER
-from voucherflow.sources import TableStore, ensure_checkpoint_dir, union_sources
+from voucherflow.sources import BucketedTable, TableStore, ensure_checkpoint_dir, union_sources
 
 STANDARDISED_HISTORY = "incremental.standardised_batches"
 ORDERS = "incremental.orders"
@@ -32,14 +36,12 @@ def _null_safe_keys(df: DataFrame, key: str, other: DataFrame, how: str) -> Data
     return df.join(other, df[key].eqNullSafe(other[f"_{key}"]), how)
 
 
-def _replace(store: TableStore, df: DataFrame, name: str) -> DataFrame:
-    """Replace a table with rows computed partly from it.
+def orders_table(store: TableStore) -> BucketedTable:
+    return BucketedTable(store.spark, store.path(ORDERS), ORDER)
 
-    The new rows are checkpointed to the cluster's checkpoint folder first,
-    which cuts their lineage from the files about to be overwritten.
-    """
-    ensure_checkpoint_dir(store.spark)
-    return store.write(df.checkpoint(eager=True), name)
+
+def customers_table(store: TableStore) -> BucketedTable:
+    return BucketedTable(store.spark, store.path(MASTER_CUSTOMER), USER)
 
 
 def store_batch(store: TableStore, batch_std: DataFrame, batch_id: str, first: bool = False) -> DataFrame:
@@ -77,7 +79,7 @@ def initial_load(store: TableStore, feeds: dict[str, DataFrame], city_country: D
     std = cleaning.standardised_orders(cleaning.typed_orders(union_sources(feeds)))
     history = store_batch(store, std, batch_id, first=True).drop(BATCH)
     orders = cleaning.publish_orders(cleaning.deduped_orders(cleaning.clean_orders(history, city_country)))
-    return store.write(orders, ORDERS)
+    return orders_table(store).replace(orders)
 
 
 def merge_batch(
@@ -98,9 +100,7 @@ def merge_batch(
     refreshed = cleaning.publish_orders(
         cleaning.deduped_orders(cleaning.clean_orders(rows, city_country, history=user_history))
     )
-    old = store.read(ORDERS)
-    kept = _null_safe_keys(old, ORDER, keys, "left_anti").select(*ORDERS_COLUMNS)
-    return _replace(store, kept.unionByName(refreshed.select(*ORDERS_COLUMNS)), ORDERS), keys
+    return orders_table(store).upsert(refreshed.select(*ORDERS_COLUMNS), keys), keys
 
 
 def refresh_customers(
@@ -117,9 +117,7 @@ def refresh_customers(
     ).checkpoint(eager=True)
     lines = new_orders.join(touched, F.col(USER) == F.col("_tu"), "left_semi")
     recomputed = customers.master_customer(lines, as_of)
-    old = store.read(MASTER_CUSTOMER)
-    kept = old.join(touched, F.col(USER) == F.col("_tu"), "left_anti")
-    return _replace(store, kept.unionByName(recomputed), MASTER_CUSTOMER)
+    return customers_table(store).upsert(recomputed, touched.select(F.col("_tu").alias(f"_{USER}")))
 
 
 def orders_incremental_upsert(
@@ -138,7 +136,7 @@ def master_customer_incremental(
     the recent feed touches."""
     ensure_checkpoint_dir(spark)
     first = initial_load(store, {HISTORICAL: historical}, city_country, "historical")
-    store.write(customers.master_customer(first, as_of), MASTER_CUSTOMER)
-    before = store.read(ORDERS).checkpoint(eager=True)
+    customers_table(store).replace(customers.master_customer(first, as_of))
+    before = orders_table(store).read().checkpoint(eager=True)
     orders, keys = merge_batch(store, {RECENT: recent}, city_country, "recent")
     return refresh_customers(store, before, orders, keys, as_of)

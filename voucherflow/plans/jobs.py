@@ -449,4 +449,4 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     streams.start_orders_ingest(
         spark, _feed_glob(inputs, "feed_recent"), store, inputs.historical(), inputs.city_country(), paths
     )
-    return store.read(incremental.ORDERS)
+    return incremental.orders_table(store).read()

@@ -11,6 +11,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def resolve_work_dir(spark: SparkSession, setting: str = "spark.sql.warehouse.dir") -> str:
@@ -113,3 +114,65 @@ class TableStore:
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
             self.spark.catalog.createTable(name, path=self.path(name), source="parquet")
         return self.spark.table(name)
+
+
+BUCKET = "_bucket"
+
+
+class BucketedTable:
+    """A Parquet table split into hash buckets of one key column.
+
+    An update names the keys it replaces; only the buckets holding those
+    keys are read and rewritten (dynamic partition overwrite), so the cost
+    of a merge follows the size of the batch, not of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
+        self.spark = spark
+        self.path = path
+        self.key = key
+        self.buckets = buckets
+
+    def bucket_of(self, column: str) -> "F.Column":
+        return F.pmod(F.xxhash64(F.col(column)), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        try:
+            self.spark.read.parquet(self.path).schema
+        except Exception:
+            return False
+        return True
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).drop(BUCKET)
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Replace the whole table."""
+        df.withColumn(BUCKET, self.bucket_of(self.key)).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+        return self.read()
+
+    def upsert(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Replace every row whose key is in ``keys`` (column ``_<key>``,
+        NULL allowed) by ``rows``; keys without new rows are deleted."""
+        ensure_checkpoint_dir(self.spark)
+        key_col = f"_{self.key}"
+        # Bucket ids are bounded by the bucket count.
+        touched = [r[0] for r in keys.select(self.bucket_of(key_col).alias(BUCKET)).distinct().collect()]
+        if not touched:
+            return self.read()
+        old = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
+        kept = old.join(keys, old[self.key].eqNullSafe(keys[key_col]), "left_anti").drop(key_col)
+        new = kept.unionByName(rows.withColumn(BUCKET, self.bucket_of(self.key)))
+        # Cut the lineage from the files about to be replaced.
+        new = new.checkpoint(eager=True)
+        (
+            new.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
+        present = {r[0] for r in new.select(BUCKET).distinct().collect()}
+        for b in set(touched) - present:
+            # A bucket whose rows were all removed: replace it with an empty file.
+            new.where(F.lit(False)).drop(BUCKET).write.mode("overwrite").parquet(f"{self.path}/{BUCKET}={b}")
+        return self.read()

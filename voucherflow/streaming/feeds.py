@@ -177,7 +177,7 @@ def start_orders_ingest(
     that batch's stored rows, so nothing is doubled.
     """
     ensure_checkpoint_dir(spark)
-    if not store.exists(incremental.ORDERS):
+    if not incremental.orders_table(store).exists():
         incremental.initial_load(store, {"historical": historical}, city_country, "historical")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
