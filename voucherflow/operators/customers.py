@@ -104,6 +104,13 @@ def activity_aggs(as_of=None) -> list[Column]:
     ]
 
 
+def platform_preference(lines: Column) -> Column:
+    """Ordering key of a (customer, platform) row holding ``lines`` lines: the
+    smallest key is the most used platform, ties going to NULL and then to the
+    alphabetically smallest platform."""
+    return F.struct(-lines, F.col(PLATFORM).isNotNull(), F.col(PLATFORM))
+
+
 def primary_platform(orders: DataFrame) -> DataFrame:
     """Most used platform per customer; NULL is a candidate, ties go to NULL
     and then to the alphabetically smallest platform."""
@@ -112,7 +119,7 @@ def primary_platform(orders: DataFrame) -> DataFrame:
         .groupBy(USER, PLATFORM)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    best = F.struct(-F.col("_n"), F.col(PLATFORM).isNotNull(), F.col(PLATFORM))
+    best = platform_preference(F.col("_n"))
     return counts.groupBy(USER).agg(F.min_by(F.col(PLATFORM), best).alias("primary_platform"))
 
 

@@ -95,7 +95,9 @@ def _customer_months(orders: DataFrame) -> DataFrame:
     """One row per (customer, month) of dated lines, with the customer's
     cohort month. The cohort window sees at most one row per month."""
     rows = orders.where(F.col(USER).isNotNull() & F.col(DATE).isNotNull())
-    per_month = _with_month(rows).groupBy(USER, "order_month").agg(F.sum(to_usd(GROSS)).alias("_gross"))
+    per_month = _with_month(rows).groupBy(USER, "order_month").agg(
+        F.sum(to_usd(GROSS)).alias("_gross"), F.sum(to_usd(MARGIN)).alias("_margin")
+    )
     return per_month.withColumn("cohort_month", F.min("order_month").over(Window.partitionBy(USER)))
 
 
@@ -147,6 +149,40 @@ def cohort_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_lifetime_value(orders: DataFrame) -> DataFrame:
+    """Dollar margin a cohort earns per customer, accumulated by months since
+    its first order.
+
+    Margin includes refunded lines, as in the customer model's totals. The
+    value at an offset is the cohort's margin from month 0 up to that offset
+    divided by the cohort's size, so cohorts of different sizes and channels
+    compare directly. One row per cohort and offset in which any customer of
+    the cohort had a line. Both windows run over the aggregated rows only
+    (cohorts times offsets).
+    """
+    cm = _customer_months(orders).withColumn(
+        "months_since_first", _months_between(F.col("order_month"), F.col("cohort_month"))
+    )
+    by_offset = cm.groupBy("cohort_month", "months_since_first").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("_margin").alias("_margin")
+    )
+    cohort = Window.partitionBy("cohort_month")
+    running = cohort.orderBy("months_since_first").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("active_customers"))).over(cohort)
+    with_totals = by_offset.withColumn("cohort_size", size).withColumn("_cumulative", F.sum("_margin").over(running))
+    return with_totals.select(
+        "cohort_month",
+        "months_since_first",
+        "cohort_size",
+        "active_customers",
+        round_to(F.col("_margin"), 2).alias("margin_usd"),
+        round_to(F.col("_cumulative"), 2).alias("cumulative_margin_usd"),
+        round_to(F.try_divide(F.col("_cumulative"), F.col("cohort_size").cast("double")), 2).alias(
+            "lifetime_value_usd"
+        ),
+    )
+
+
 def metric_trend(orders: DataFrame) -> DataFrame:
     """Monthly non-refunded lines, customers and gross, against the calendar
     month before (NULL when that month has no lines)."""
@@ -350,6 +386,49 @@ def segment_migration(orders: DataFrame, earlier_as_of: str, later_as_of: str) -
     )
 
 
+def platform_switching(orders: DataFrame, earlier_as_of: str, later_as_of: str) -> DataFrame:
+    """Customers whose most used platform changed from one run date to a later
+    one, by (platform_from, platform_to), with their dollar gross before the
+    earlier run date and between the two.
+
+    Each snapshot sees the lines dated before its run date and picks the most
+    used platform as the customer model does (NULL is a candidate). Customers
+    without a line before the earlier run date have no earlier platform and are
+    left out. Lines are reduced to one row per (customer, platform) carrying
+    the counts and sums of both periods, so one map-side combined aggregate
+    serves both snapshots and a heavy account brings only a few rows to the
+    per-customer shuffle.
+    """
+    start = F.lit(earlier_as_of).cast("date")
+    end = F.lit(later_as_of).cast("date")
+    before = F.col(DATE) < start
+    between = (F.col(DATE) >= start) & (F.col(DATE) < end)
+    per_platform = (
+        orders.where(F.col(USER).isNotNull() & (F.col(DATE) < end))
+        .groupBy(USER, PLATFORM)
+        .agg(
+            F.count_if(before).alias("_n_before"),
+            F.count(F.lit(1)).alias("_n_later"),
+            F.sum(F.when(before, to_usd(GROSS))).alias("_g_before"),
+            F.sum(F.when(between, to_usd(GROSS))).alias("_g_between"),
+        )
+    )
+    earlier_rank = F.when(F.col("_n_before") > 0, customer_model.platform_preference(F.col("_n_before")))
+    per_customer = per_platform.groupBy(USER).agg(
+        (F.sum("_n_before") > 0).alias("_seen_before"),
+        F.min_by(F.col(PLATFORM), earlier_rank).alias("platform_from"),
+        F.min_by(F.col(PLATFORM), customer_model.platform_preference(F.col("_n_later"))).alias("platform_to"),
+        F.sum("_g_before").alias("_g_before"),
+        F.sum("_g_between").alias("_g_between"),
+    )
+    switched = per_customer.where(F.col("_seen_before") & ~F.col("platform_from").eqNullSafe(F.col("platform_to")))
+    return switched.groupBy("platform_from", "platform_to").agg(
+        F.count(F.lit(1)).alias("customers"),
+        round_to(F.sum("_g_before"), 2).alias("gross_before_usd"),
+        round_to(F.sum("_g_between"), 2).alias("gross_after_usd"),
+    )
+
+
 def fx_rate_table(orders: DataFrame, places: int = 6) -> DataFrame:
     """One rate per country and day: the rounded rate carried by the most
     lines, ties to the smallest, with the number of distinct rates."""

@@ -141,6 +141,10 @@ def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cohort_revenue(Inputs(spark, data_dir).orders())
 
 
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_lifetime_value(Inputs(spark, data_dir).orders())
+
+
 def metric_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.metric_trend(Inputs(spark, data_dir).orders())
 
@@ -186,6 +190,13 @@ def platform_migration(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     return reports.platform_migration(master_customer(spark, data_dir, as_of))
 
 
+def platform_switching(
+    spark: SparkSession, data_dir: str, earlier_as_of: str = "2024-03-01", later_as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Most-used-platform changes between a snapshot a year before the run date and the run date."""
+    return reports.platform_switching(Inputs(spark, data_dir).orders(), earlier_as_of, later_as_of)
+
+
 def top_customers(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return reports.top_customers(master_customer(spark, data_dir, as_of))
 
