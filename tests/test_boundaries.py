@@ -152,3 +152,15 @@ def test_empty_layers_pass_every_check(spark):
     clean = cleaning.clean_orders(std, city_lookup(spark))
     card = quality.scorecard(raw, typed, std, clean, cleaning.deduped_orders(clean), empty, customers.master_customer(empty, "2025-03-01")).collect()
     assert len(card) == 19 and all(r["violations"] == 0 and r["status"] == "✓ PASS" for r in card)
+
+
+def test_safe_casts_trim_unicode_space_around_values(spark):
+    nums = ["7", " 7.5　", "7 5", " 7", " ", "1e3 "]
+    dates = ["2024-03-05", "　2024-03-05\u0085", "2024-03-05 x"]
+    rows = [line(fx=n, order=f"n{i}") for i, n in enumerate(nums)]
+    rows += [line(date=d, order=f"d{i}") for i, d in enumerate(dates)]
+    typed = {r["order_uuid"]: r for r in cleaning.typed_orders(raw_union(feed(spark, rows), feed(spark, []))).collect()}
+    assert [typed[f"n{i}"]["fx_rate_loc_to_usd_fxn"] for i in range(len(nums))] == [7.0, 7.5, None, 7.0, None, 1000.0]
+    assert [typed[f"d{i}"]["operational_view_date"] for i in range(len(dates))] == [
+        dt.date(2024, 3, 5), dt.date(2024, 3, 5), None,
+    ]

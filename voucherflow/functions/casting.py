@@ -13,14 +13,24 @@ ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def safe_date_sql(expr: str) -> str:
+def _checked_sql(expr: str, pattern: str, convert) -> str:
+    """``convert`` applied to the trimmed text when it matches ``pattern``.
+
+    Neither pattern admits white space, so text that already matches needs no
+    trimming; only the rest pays for the Unicode trim, which costs more than
+    the match itself.
+    """
     t = trim_ws_sql(expr)
-    return f"CASE WHEN {t} RLIKE {sql_text(ISO_DAY)} THEN try_to_date({t}, 'yyyy-MM-dd') END"
+    p = sql_text(pattern)
+    return f"CASE WHEN {expr} RLIKE {p} THEN {convert(expr)} WHEN {t} RLIKE {p} THEN {convert(t)} END"
+
+
+def safe_date_sql(expr: str) -> str:
+    return _checked_sql(expr, ISO_DAY, lambda e: f"try_to_date({e}, 'yyyy-MM-dd')")
 
 
 def safe_double_sql(expr: str) -> str:
-    t = trim_ws_sql(expr)
-    return f"CASE WHEN {t} RLIKE {sql_text(DECIMAL_NUMBER)} THEN try_cast({t} AS DOUBLE) END"
+    return _checked_sql(expr, DECIMAL_NUMBER, lambda e: f"try_cast({e} AS DOUBLE)")
 
 
 def safe_date(col) -> Column:
