@@ -155,6 +155,9 @@ def test_empty_layers_pass_every_check(spark):
 
 
 def test_safe_casts_trim_unicode_space_around_values(spark):
+    # Padding made up for the test: no-break, em and ideographic spaces, next
+    # line and a trailing paragraph separator, which ends a line for regular
+    # expressions.
     nums = ["7", " 7.5　", "7 5", " 7", " ", "1e3 "]
     dates = ["2024-03-05", "　2024-03-05\u0085", "2024-03-05 x"]
     rows = [line(fx=n, order=f"n{i}") for i, n in enumerate(nums)]

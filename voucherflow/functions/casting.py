@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from voucherflow.functions.text import _expr, sql_text, trim_ws_sql
 
+# Both patterns end in \z, the very end of the text: Java's $ would also
+# match before a final line terminator such as U+2029.
+
 # A calendar day written exactly as four-digit year, month and day.
-ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Optional sign, digits with at most one decimal point, optional exponent.
 # Spark's own cast would also accept NaN, inf, '1.5d' and hex floats.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _checked_sql(expr: str, pattern: str, convert) -> str:
