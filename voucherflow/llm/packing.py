@@ -83,13 +83,13 @@ def tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        first, later = byte_pairs(tokenizer)
+        table = byte_pairs(tokenizer)
         part, filled = TaskContext.get().partitionId() << 24, 0
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
             ids, parts = [], []
-            for encoded in encode_texts(first, later, batch.column(2).to_pylist()):
-                ids.append(np.frombuffer(encoded + end, "<u4"))
+            for chunks in table.batch(batch.column(2).to_pylist()):
+                ids.append(np.frombuffer(b"".join(map(table.results.__getitem__, chunks)) + end, "<u4"))
                 if filled >= PART_TOKENS:
                     part, filled = part + 1, 0
                 parts.append(part)
@@ -112,21 +112,21 @@ def part_plan(tokens: DataFrame, length: int) -> DataFrame:
     The rows are counts: one for each part and source.
     """
     counts = tokens.groupBy("part", "source").agg(F.sum("tokens").alias("n"))
+    earlier = lambda window: window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = counts.groupBy("part").agg(F.sum("n").alias("part_n"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select(
         "part",
-        F.coalesce(F.sum("part_n").over(before), F.lit(0)).alias("earlier"),
-        F.coalesce(F.sum(F.ceil(F.col("part_n") / length)).over(before), F.lit(0)).alias("first_sequence"),
+        F.sum("part_n").over(Window.partitionBy()).alias("all_n"),
+        F.coalesce(F.sum("part_n").over(earlier(Window.partitionBy())), F.lit(0)).alias("earlier"),
+        F.coalesce(F.sum(F.ceil(F.col("part_n") / length)).over(earlier(Window.partitionBy())), F.lit(0)).alias("first_sequence"),
     )
-    shares = counts.groupBy("source").agg(F.sum("n").alias("source_n"))
-    shares = shares.crossJoin(counts.agg(F.sum("n").alias("all_n"))).select("source", (F.col("source_n") / F.col("all_n")).alias("share"))
-    served = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    source = Window.partitionBy("source")
+    served = F.coalesce(F.sum("n").over(earlier(source)), F.lit(0))
     return (
-        counts.withColumn("served", F.coalesce(F.sum("n").over(served), F.lit(0)))
+        counts.select("part", "source", F.sum("n").over(source).alias("source_n"), served.alias("served"))
         .join(parts, "part")
-        .join(shares, F.equal_null(counts["source"], shares["source"]))
-        .select("part", counts["source"], "share", (F.col("share") * F.col("earlier") - F.col("served")).alias("owed"), "first_sequence")
+        .withColumn("share", F.col("source_n") / F.col("all_n"))
+        .select(F.col("part").alias("of_part"), F.col("source").alias("queue"), "share", (F.col("share") * F.col("earlier") - F.col("served")).alias("owed"), "first_sequence")
     )
 
 
@@ -165,7 +165,7 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer: str, length: int = LEN
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(docs: pa.Table, plan: pa.Table) -> pa.Table:
-        names = plan.column("source").to_pylist()
+        names = plan.column("queue").to_pylist()
         index = {name: i for i, name in enumerate(names)}
         counts, packed, sources = (docs.column(c).to_pylist() for c in ("tokens", "ids", "source"))
         ids = [np.frombuffer(x, "<u2" if len(x) == 2 * n else "<u4") for x, n in zip(packed, counts, strict=True)]
@@ -191,7 +191,7 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer: str, length: int = LEN
         )
 
     plan = part_plan(tokens, length)
-    return tokens.groupBy("part").cogroup(plan.groupBy("part")).applyInArrow(run, PIECES.format(id=kind))
+    return tokens.groupBy("part").cogroup(plan.groupBy("of_part")).applyInArrow(run, PIECES.format(id=kind))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
