@@ -96,7 +96,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     stored = materialize(spark, docs.withColumn(row, F.monotonically_increasing_id()), "exact_dedup")
     rows = materialize(spark, digests(stored, stored[row]), "exact_dedup")
     copies = copy_groups(rows).where(~F.col("kept")).select(F.col("row").alias(row))
-    return stored.join(copies, row, "left_anti").select(*docs.columns)
+    return stored.join(copies.hint("merge"), row, "left_anti").select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -177,7 +177,7 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
 def similar_pairs(spark: SparkSession, pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Of stored pairs (a, b), those whose sets are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(spark, shingle_sets(texts.join(ids, "doc_id", "left_semi")), "near_duplicates")
+    sets = materialize(spark, shingle_sets(texts.join(ids.hint("merge"), "doc_id", "left_semi")), "near_duplicates")
     of_a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     of_b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     compared = pairs.join(of_a, "a").join(of_b, "b").withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
@@ -206,7 +206,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
         groups = groups.where("n > 1").drop("n")
         copies = store(slim.join(groups, "digest").where("doc_id <> first").select("doc_id", "first"))
 
-        described = store(describe(texts.join(copies, "doc_id", "left_anti")))
+        described = store(describe(texts.join(copies.hint("merge"), "doc_id", "left_anti")))
         group = Window.partitionBy("signature")
         members = described.where("doc_id IS NOT NULL").select("doc_id", F.explode("signatures").alias("signature"))
         members = members.withColumns({"least": F.min("doc_id").over(group), "most": F.max("doc_id").over(group)})
@@ -223,7 +223,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
         # What isn't similar to the first of its group can be to another member.
         apart = stars.select("a", "b").join(linked, ["a", "b"], "left_anti").toDF("doc_id", "least")
         known = joined.toDF("doc_id", "component")
-        placed = members.join(apart.select("least").distinct(), "least", "left_semi").join(facts, "doc_id").join(known, "doc_id", "left")
+        unresolved = members.join(apart, ["doc_id", "least"], "left_semi").select("signature").distinct()
+        placed = members.join(unresolved, "signature", "left_semi").join(facts, "doc_id").join(known, "doc_id", "left")
         placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
         rest = placed.join(apart, ["doc_id", "least"], "left_semi").select("signature", F.col("doc_id").alias("a"), "n", "sketch", "component")
         others = placed.where("doc_id <> least").select(
@@ -246,7 +247,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with the smallest id of each component; all columns stay."""
     dropped = near_duplicates(spark, docs).where("doc_id <> component_id").select(F.col("doc_id").alias("__drop"))
-    return docs.join(dropped, docs["doc_id"] == F.col("__drop"), "left_anti")
+    return docs.join(dropped.hint("merge"), docs["doc_id"] == F.col("__drop"), "left_anti")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
