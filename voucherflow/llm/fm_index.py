@@ -2,7 +2,7 @@
 
 The Burrows-Wheeler transform of all sequences is kept in a wavelet matrix: a
 packed bit vector for each bit of a symbol, with a count for every 64 bits.
-Backward search extends a match to the left by two rank queries.
+Backward search extends a match to the left by one rank query a bit.
 """
 
 from __future__ import annotations
@@ -45,17 +45,22 @@ class FMIndex:
         self.first_symbol = len(lengths)
         order, same = self.sort_suffixes(text, limit)
         transform = text[order - 1]
-        self.starts = np.r_[0, np.cumsum(np.bincount(text))]
+        starts = np.cumsum(np.bincount(text)) - np.bincount(text)
         self.levels = []
         for bit in reversed(range(max(1, int(text.max()).bit_length()))):
             bits = (transform >> bit & 1).astype(np.uint8)
             self.levels.append((bit, BitVector(bits)))
             transform = np.concatenate([transform[bits == 0], transform[bits == 1]])
+        # From a symbol's rows in the last level to its rows in suffix order.
+        last = np.zeros(len(starts), np.int64)
+        begins = np.flatnonzero(np.r_[True, transform[1:] != transform[:-1]])
+        last[transform[begins]] = begins
+        self.shift = starts - last
         first = np.flatnonzero(~same)
         sizes = np.diff(np.r_[first, len(text)])
         owners = np.repeat(owner, lengths + 1)[order]
         self.least = np.repeat(np.minimum.reduceat(owners, first), sizes)
-        self.low, self.high = np.repeat(first, sizes), np.repeat(first + sizes, sizes)
+        self.low = np.repeat(first, sizes)
 
     @staticmethod
     def sort_suffixes(text: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +75,7 @@ class FMIndex:
             later = np.zeros(n, np.int64)
             later[: max(0, n - width)] = rank[width:] + 1
             key = rank * (int(rank.max()) + 2) + later
-            order = np.argsort(key, kind="stable")
+            order = np.argsort(key)
             steps = np.r_[False, key[order][1:] != key[order][:-1]]
             rank = np.empty(n, np.int64)
             rank[order] = np.cumsum(steps)
@@ -79,31 +84,30 @@ class FMIndex:
                 a, b = (x[order] for x in by_limit)
                 return order, np.r_[False, (a[1:] == a[:-1]) & (b[1:] == b[:-1])]
 
-    def extend(self, low: np.ndarray, high: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of the matches with ``symbol`` in front; equal when there are none."""
-        begin = np.zeros(len(low), np.int64)
+    def extend(self, row: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """First row of the match with ``symbol`` in front, from the match's first row."""
         for bit, vector in self.levels:
-            one = (symbol >> bit & 1).astype(bool)
-            ranks = [vector.ones(x) for x in (begin, low, high)]
-            begin, low, high = (np.where(one, vector.zeros + r, x - r) for r, x in zip(ranks, (begin, low, high), strict=True))
-        return self.starts[symbol] + low - begin, self.starts[symbol] + high - begin
+            ones = vector.ones(row)
+            row = np.where(symbol >> bit & 1, vector.zeros + ones, row - ones)
+        return row + self.shift[symbol]
 
     def matches(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Stream sequences from right to left. For each position, the smallest
         owner of the ``limit`` symbols from there on, or the largest integer
-        where the match is shorter. The sequences must be in the index."""
+        where fewer follow. The sequences must be in the index: a match then
+        never comes up empty, and its first row stands for all its rows."""
         codes = np.searchsorted(self.alphabet, symbols) + self.first_symbol
         out = np.full(len(symbols), np.iinfo(np.int64).max)
         # Longest first, so that the sequences still being read are the first ones.
         order = np.argsort(-lengths, kind="stable")
         at, left = (np.cumsum(lengths) - 1)[order], lengths[order]
-        low, high = np.zeros(len(order), np.int64), np.full(len(order), len(self.least))
+        row = np.zeros(len(order), np.int64)
         for step in range(int(left.max(initial=0))):
             active = int(np.searchsorted(-left, -step, side="left"))
             place = at[:active] - step
-            low, high = self.extend(low[:active], high[:active], codes[place])
+            row = self.extend(row[:active], codes[place])
             if step + 1 >= self.limit:
-                out[place] = self.least[low]
+                out[place] = self.least[row]
                 # Forget what lies beyond the limit.
-                low, high = self.low[low], self.high[low]
+                row = self.low[row]
         return out
