@@ -67,10 +67,11 @@ def close(a, b, tol: float) -> bool:
         if abs(a - b) <= tol * max(1.0, abs(a), abs(b)):
             return True
         # Values rounded to k places may differ by one unit in the last place
-        # when the unrounded value sits on a rounding boundary.
+        # when the unrounded value sits on a rounding boundary. Reports round
+        # to two decimals or more, so 0.5 is never taken for 0.6.
         ka, kb = _decimals(a), _decimals(b)
         if ka is not None and kb is not None:
-            k = max(ka, kb, 1)
+            k = max(ka, kb, 2)
             return abs(a - b) <= 10 ** -k + 1e-9
         return False
     return a == b

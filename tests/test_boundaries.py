@@ -167,3 +167,18 @@ def test_safe_casts_trim_unicode_space_around_values(spark):
     assert [typed[f"d{i}"]["operational_view_date"] for i in range(len(dates))] == [
         dt.date(2024, 3, 5), dt.date(2024, 3, 5), None,
     ]
+
+
+def test_missing_amount_names_the_first_missing_column(spark):
+    rows = [
+        line(order="whole"),
+        line(order="one", vfm=None),
+        line(order="two", gross="abc", margin=None),
+        line(order="rate", fx="", vfm=""),
+    ]
+    found = rules.violations(_orders(spark, rows), rules.rule_by_code("F02")).collect()
+    assert {(r["order_uuid"], r["failing_column"]) for r in found} == {
+        ("one", "vfm_operational"),
+        ("two", "gross_bookings_operational"),
+        ("rate", "fx_rate_loc_to_usd_fxn"),
+    }

@@ -3,13 +3,14 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from voucherflow.sources import BucketedTable
 
 
 def _files(path):
-    return {os.path.dirname(f): os.path.getmtime(f) for f in glob.glob(f"{path}/_bucket=*/*.parquet")}
+    return set(glob.glob(f"{path}/data/*/_bucket=*/*.parquet"))
 
 
 def test_upsert_touches_only_its_buckets(spark, workdir):
@@ -24,10 +25,10 @@ def test_upsert_touches_only_its_buckets(spark, workdir):
     rows = spark.createDataFrame([("7", 700), ("new", 1)], "k string, v long")
     got = {r["k"]: r["v"] for r in table.upsert(rows, keys).collect()}
     assert got["7"] == 700 and got["new"] == 1 and len(got) == 201
-    after = _files(path)
+    assert before <= _files(path), "written files are never changed"
     new_bucket = spark.createDataFrame([("new",)], "k string").select(table.bucket_of("k")).first()[0]
-    changed = {d for d in after if after[d] != before.get(d)}
-    assert {os.path.basename(d) for d in changed} <= {f"_bucket={bucket}", f"_bucket={new_bucket}"}
+    changed = _files(path) - before
+    assert {os.path.basename(os.path.dirname(f)) for f in changed} <= {f"_bucket={bucket}", f"_bucket={new_bucket}"}
 
 
 def test_upsert_can_empty_a_bucket(spark, workdir):
@@ -37,3 +38,22 @@ def test_upsert_can_empty_a_bucket(spark, workdir):
     keys = spark.createDataFrame([("a",)], "_k string")
     got = table.upsert(spark.createDataFrame([], "k string, v long"), keys)
     assert [tuple(r) for r in got.collect()] == [("b", 2)]
+
+
+def test_a_stopped_update_changes_nothing_and_can_be_repeated(spark, workdir):
+    path = os.path.join(workdir, "t")
+    table = BucketedTable(spark, path, "k", buckets=1)
+    table.replace(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long"))
+    keys = spark.createDataFrame([("a",)], "_k string")
+    rows = spark.createDataFrame([("a", 10)], "k string, v long")
+    fails = rows.withColumn("v", F.raise_error(F.lit("stopped")).cast("long"))
+    with pytest.raises(Exception, match="stopped"):
+        table.upsert(fails, keys)
+    assert sorted(map(tuple, table.read().collect())) == [("a", 1), ("b", 2)]
+    assert sorted(map(tuple, table.upsert(rows, keys).collect())) == [("a", 10), ("b", 2)]
+
+
+def test_the_number_of_buckets_is_kept_with_the_table(spark, workdir):
+    path = os.path.join(workdir, "t")
+    BucketedTable(spark, path, "k", buckets=5).replace(spark.createDataFrame([("a", 1)], "k string, v long"))
+    assert BucketedTable(spark, path, "k", buckets=9).buckets == 5

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from voucherflow.operators import reports
+from voucherflow.operators import catalog, reports
 from voucherflow.plans import jobs, refresh
 from voucherflow.plans.inputs import Inputs
 from voucherflow.sources import TableStore
@@ -68,3 +68,13 @@ def test_customer_trace_agrees_across_layers(spark, data_root):
     rows = {r["layer"]: r for r in jobs.customer_trace(spark, os.path.join(data_root, SCALE)).collect()}
     assert rows["deduped"]["rows"] == rows["orders"]["rows"] == rows["master_customer"]["distinct_orders"]
     assert abs(rows["orders"]["gross_bookings_usd"] - rows["master_customer"]["gross_bookings_usd"]) < 0.01
+
+
+def test_a_column_without_a_note_has_no_comment_from_another_table(spark, workdir):
+    store = TableStore(spark, workdir)
+    source = catalog.with_column_comments(spark.range(1).toDF("user_uuid"), {"user_uuid": "of another table"})
+    copied = store.write(store.write(source, "notes.source"), "notes.copy")
+    assert copied.schema["user_uuid"].metadata.get("comment") == "of another table"
+    store.write(catalog.with_column_comments(copied, {}), "notes.copy")
+    catalog.apply_table_descriptions(spark, "notes.copy", None, {})
+    assert {r["description"] for r in catalog.read_descriptions(spark, "notes.copy", "copy").collect()} == {None}

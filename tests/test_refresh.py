@@ -27,3 +27,19 @@ def test_layers_rebuild_alone_and_full_refresh_is_repeatable(spark, data_root, w
     assert len(first) == 19 and first == second
     views = refresh.revenue_views(spark)
     assert {r["period"] for r in views.select("period").distinct().collect()} == {"monthly", "trailing"}
+
+
+def test_resuming_keeps_to_its_run_and_a_new_delivery_starts_over(spark, data_root, workdir):
+    small = Inputs(spark, os.path.join(data_root, SCALE))
+    first = TableStore(spark, workdir, run="first")
+    first.write(small.raw().limit(5), refresh.RAW_UNION)
+    assert refresh.first_missing_layer(first) == refresh.TYPED
+    assert refresh.first_missing_layer(TableStore(spark, workdir, run="second")) == refresh.RAW_UNION
+
+
+def test_runs_side_by_side_read_their_own_tables(spark, workdir):
+    one, two = TableStore(spark, workdir), TableStore(spark, workdir)
+    one.write(spark.range(1), "staging.side_by_side")
+    two.write(spark.range(2), "staging.side_by_side")
+    assert (one.read("staging.side_by_side").count(), two.read("staging.side_by_side").count()) == (1, 2)
+    assert TableStore(spark, workdir).read("staging.side_by_side").count() == 2

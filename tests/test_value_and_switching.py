@@ -137,3 +137,23 @@ def test_platform_switching_keeps_a_heavy_account_whole(spark):
     orders = _orders(spark, heavy).repartition(7)
     got = [tuple(r) for r in reports.platform_switching(orders, "2024-03-01", "2025-03-01").collect()]
     assert got == [("web", "app", 1, 3000.0, 4000.0)]
+
+
+def test_lifetime_value_by_first_platform(spark):
+    orders = _orders(
+        spark,
+        [
+            line(date="2023-01-05", user="u1", order="a1", platform="web", margin="2"),
+            line(date="2023-03-05", user="u1", order="a2", platform="app", margin="-1", gross="-10", status="refunded"),
+            line(date="2023-01-06", user="u2", order="b1", platform="web", margin="4"),
+            line(date="2023-01-07", user="u3", order="c1", platform=None, margin="5", fx="x"),
+            line(date="2023-02-07", user="u3", order="c2", platform="app", margin="6"),
+        ],
+    )
+    got = {tuple(r)[1:] for r in reports.channel_lifetime_value(orders).collect()}
+    assert got == {
+        ("web", 0, 2, 6.0, 6.0, 3.0),
+        ("web", 2, 2, -1.0, 5.0, 2.5),
+        (None, 0, 1, None, None, None),
+        (None, 1, 1, 6.0, 6.0, 6.0),
+    }

@@ -183,6 +183,33 @@ def customer_lifetime_value(orders: DataFrame) -> DataFrame:
     )
 
 
+def channel_lifetime_value(orders: DataFrame) -> DataFrame:
+    """Dollar margin per customer of each cohort and first platform, accumulated
+    by months since the first order, to compare acquisition channels.
+
+    A missing first platform is a channel of its own. Customers of a cohort all
+    have lines in month 0, so the cohort's size is its number of customers then.
+    """
+    months = _customer_months(orders).join(customer_model.customer_first_platform(orders), USER)
+    months = months.withColumn("months_since_first", _months_between(F.col("order_month"), F.col("cohort_month")))
+    by_offset = months.groupBy("cohort_month", "first_platform", "months_since_first").agg(
+        F.count(F.lit(1)).alias("_active"), F.sum("_margin").alias("_margin")
+    )
+    cohort = Window.partitionBy("cohort_month", "first_platform")
+    running = cohort.orderBy("months_since_first").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("_active"))).over(cohort)
+    total = F.sum("_margin").over(running)
+    return by_offset.select(
+        "cohort_month",
+        "first_platform",
+        "months_since_first",
+        size.alias("cohort_size"),
+        round_to(F.col("_margin"), 2).alias("margin_1_usd"),
+        round_to(total, 2).alias("cumulative_margin_usd"),
+        round_to(F.try_divide(total, size.cast("double")), 2).alias("lifetime_value_usd"),
+    )
+
+
 def metric_trend(orders: DataFrame) -> DataFrame:
     """Monthly non-refunded lines, customers and gross, against the calendar
     month before (NULL when that month has no lines)."""

@@ -14,8 +14,8 @@ from voucherflow.operators import audits, catalog, cleaning, customers, lifecycl
 from voucherflow.plans import incremental, refresh
 from voucherflow.plans.inputs import Inputs
 from voucherflow.streaming import feeds as streams
-from voucherflow.schema import FEED_COLUMNS
-from voucherflow.sources import materialize
+from voucherflow.schema import FEED_COLUMNS, HISTORICAL, RECENT
+from voucherflow.sources import TableStore, materialize, new_run_dir
 
 # Run date of the customer model for the delivered feeds, which end in
 # February 2025.
@@ -58,8 +58,9 @@ def deduped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit flags of every published order line."""
-    return cleaning.quality_log(Inputs(spark, data_dir).deduped())
+    """Write the audit flags of every published order line as a table of their own."""
+    log = cleaning.quality_log(Inputs(spark, data_dir).deduped())
+    return refresh.default_store(spark).write(log, refresh.QUALITY_LOG)
 
 
 def usd_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +146,11 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_lifetime_value(Inputs(spark, data_dir).orders())
 
 
+def channel_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime value by cohort and first platform."""
+    return reports.channel_lifetime_value(Inputs(spark, data_dir).stored("orders"))
+
+
 def metric_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.metric_trend(Inputs(spark, data_dir).orders())
 
@@ -365,7 +371,7 @@ def master_customer_refresh(spark: SparkSession, data_dir: str, as_of: str = DEF
     """Write the customer model (with descriptions) and return it."""
     inputs = Inputs(spark, data_dir)
     return refresh.master_customer_refresh(
-        refresh.default_store(spark), inputs.orders(), as_of, inputs.column_notes()
+        refresh.default_store(spark), inputs.stored("orders"), as_of, inputs.column_notes()
     )
 
 
@@ -386,78 +392,80 @@ def data_dictionary_publish(spark: SparkSession, data_dir: str, as_of: str = DEF
     return refresh.publish_descriptions(spark, notes)
 
 
-def full_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Run the whole chain and return the scorecard of the written tables."""
-    return refresh.full_refresh(spark, Inputs(spark, data_dir), refresh.default_store(spark), as_of)
+def full_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, run: str | None = None) -> DataFrame:
+    """Run the whole chain and return the scorecard of the written tables.
 
+    A stopped run continues where it stopped when called again with the same
+    ``run`` name; give each delivery a name of its own.
+    """
+    store = refresh.default_store(spark, run)
+    return refresh.full_refresh(spark, Inputs(spark, data_dir), store, as_of, resume=run is not None)
 
-# ---------------------------------------------------------------- incremental merges
 
+# ---------------------------------------------------------------- incremental merges
 
-def _incremental_store(spark: SparkSession) -> "refresh.TableStore":
-    from voucherflow.sources import TableStore, resolve_work_dir
 
-    return TableStore(spark, f"{resolve_work_dir(spark)}/voucherflow_incremental")
+def _incremental_store(spark: SparkSession, state_dir: str | None) -> TableStore:
+    """The caller's store, or one of its own for a single run."""
+    return TableStore(spark, state_dir or new_run_dir(spark, "incremental"))
 
 
-def orders_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_incremental_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Orders from the historical feed, then the recent feed merged in by order id."""
     inputs = Inputs(spark, data_dir)
     return incremental.orders_incremental_upsert(
-        spark, _incremental_store(spark), inputs.historical(), inputs.recent(), inputs.city_country()
+        spark, _incremental_store(spark, state_dir), inputs.historical(), inputs.recent(), inputs.city_country()
     )
 
 
-def master_customer_incremental(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def master_customer_incremental(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, state_dir: str | None = None
+) -> DataFrame:
     """Customer model from historical orders, refreshed for customers the recent feed touches."""
     inputs = Inputs(spark, data_dir)
     return incremental.master_customer_incremental(
-        spark, _incremental_store(spark), inputs.historical(), inputs.recent(), inputs.city_country(), as_of
+        spark, _incremental_store(spark, state_dir), inputs.historical(), inputs.recent(), inputs.city_country(), as_of
     )
 
 
 # ---------------------------------------------------------------- streams
 
 
-def _stream_paths(spark: SparkSession, purpose: str) -> "streams.StreamPaths":
-    from voucherflow.sources import new_run_dir
-
-    return streams.StreamPaths(new_run_dir(spark, purpose))
+def _stream_paths(spark: SparkSession, purpose: str, state_dir: str | None) -> streams.StreamPaths:
+    """State of a stream: the caller's folder, from which a stopped stream goes
+    on, or a new one for a single run."""
+    return streams.StreamPaths(state_dir or new_run_dir(spark, purpose))
 
 
-def _feed_glob(inputs: Inputs, table: str) -> str:
-    """The feed's files as a glob, so new files dropped beside them stream in."""
-    return f"{inputs.data_dir.rstrip('/')}/{table}*.parquet"
+def _feed_files(inputs: Inputs, table: str) -> str:
+    """A pattern that matches the feed alone. File streams take folders or
+    patterns; a feed stored as one file is neither, hence the bracket."""
+    return f"{inputs.data_dir.rstrip('/')}/{table}.parque[t]"
 
 
-def stream_monthly_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_bookings(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the recent feed until drained; return running monthly totals."""
     inputs = Inputs(spark, data_dir)
-    inputs.recent()
-    paths = _stream_paths(spark, "stream_monthly_bookings")
-    streams.start_monthly_bookings(spark, _feed_glob(inputs, "feed_recent"), paths)
+    paths = _stream_paths(spark, "stream_monthly_bookings", state_dir)
+    streams.start_monthly_bookings(spark, _feed_files(inputs, "feed_recent"), paths)
     return streams.monthly_bookings_result(spark, paths)
 
 
-def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_quality(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream both feeds until drained; return running quality counts per feed."""
-    from voucherflow.schema import HISTORICAL, RECENT
-
     inputs = Inputs(spark, data_dir)
-    paths = _stream_paths(spark, "stream_feed_quality")
-    sources = {HISTORICAL: _feed_glob(inputs, "feed_historical"), RECENT: _feed_glob(inputs, "feed_recent")}
+    paths = _stream_paths(spark, "stream_feed_quality", state_dir)
+    sources = {HISTORICAL: _feed_files(inputs, "feed_historical"), RECENT: _feed_files(inputs, "feed_recent")}
     streams.start_feed_quality(spark, sources, paths)
     return streams.feed_quality_result(spark, paths)
 
 
-def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_stream_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the recent feed into orders built from the historical feed."""
-    from voucherflow.sources import TableStore
-
     inputs = Inputs(spark, data_dir)
-    paths = _stream_paths(spark, "feed_stream_ingest")
+    paths = _stream_paths(spark, "feed_stream_ingest", state_dir)
     store = TableStore(spark, f"{paths.root}/tables")
     streams.start_orders_ingest(
-        spark, _feed_glob(inputs, "feed_recent"), store, inputs.historical(), inputs.city_country(), paths
+        spark, _feed_files(inputs, "feed_recent"), store, inputs.historical(), inputs.city_country(), paths
     )
     return incremental.orders_table(store).read()

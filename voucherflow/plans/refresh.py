@@ -38,9 +38,9 @@ PUBLISHED = {"orders": ORDERS, "master_customer": MASTER_CUSTOMER}
 PUBLISHED_COLUMNS = {"orders": ORDERS_COLUMNS, "master_customer": MASTER_CUSTOMER_COLUMNS}
 
 
-def default_store(spark: SparkSession) -> TableStore:
+def default_store(spark: SparkSession, run: str | None = None) -> TableStore:
     """Tables under ``<warehouse>/voucherflow``."""
-    return TableStore(spark, f"{resolve_work_dir(spark)}/voucherflow")
+    return TableStore(spark, f"{resolve_work_dir(spark)}/voucherflow", run)
 
 
 @dataclass
@@ -110,9 +110,9 @@ def staging_refresh(
 
 
 def first_missing_layer(store: TableStore) -> str | None:
-    """The first staging layer without a stored table, or None if all exist."""
+    """The first staging layer that the store's run hasn't written, or None."""
     for layer in STAGING_LAYERS:
-        if not store.exists(layer):
+        if not store.finished(layer):
             return layer
     return None
 
@@ -167,8 +167,8 @@ def layer_scorecard(store: TableStore) -> DataFrame:
 def full_refresh(spark: SparkSession, inputs: Inputs, store: TableStore, as_of, resume: bool = False) -> DataFrame:
     """Feeds to orders, customer model, views, descriptions and scorecard.
 
-    With ``resume``, staging restarts from the first layer without a stored
-    table. Returns the scorecard computed from the tables just written.
+    With ``resume``, staging continues at the first layer that the store's run
+    hasn't written; a new delivery belongs to a new run. Returns the scorecard computed from the tables just written.
     """
     notes = inputs.column_notes()
     start = first_missing_layer(store) if resume else RAW_UNION

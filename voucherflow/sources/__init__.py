@@ -2,13 +2,14 @@
 
 from voucherflow.sources.feeds import FeedSchemaError, raw_union, read_feed, union_sources
 from voucherflow.sources.lookups import read_city_country, read_column_notes
-from voucherflow.sources.tables import BucketedTable, TableStore, ensure_checkpoint_dir, materialize, new_run_dir, register_view, resolve_work_dir
+from voucherflow.sources.tables import BucketedTable, TableStore, ensure_checkpoint_dir, folders, materialize, new_run_dir, register_view, resolve_work_dir
 
 __all__ = [
     "BucketedTable",
     "FeedSchemaError",
     "TableStore",
     "ensure_checkpoint_dir",
+    "folders",
     "materialize",
     "new_run_dir",
     "raw_union",

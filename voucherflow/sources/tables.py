@@ -1,17 +1,26 @@
-"""A store of named tables, each a Parquet folder replaced on every write.
+"""A store of named tables whose versions are never changed once written.
 
-Layers are written as external tables of Spark's session catalog so that SQL
-readers and table or column comments work, while the data itself lives in a
-folder under the store's root that outlives the session.
+Every write makes a new folder, and readers use the newest one that is
+complete. So a stopped write leaves the table as it was, and jobs that write
+the same table at the same time don't touch each other's files. Old versions
+stay until the owner of the storage removes them.
+
+Tables are also registered in Spark's catalog, so that SQL readers, views and
+comments work.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def resolve_work_dir(spark: SparkSession, setting: str = "spark.sql.warehouse.dir") -> str:
@@ -20,10 +29,25 @@ def resolve_work_dir(spark: SparkSession, setting: str = "spark.sql.warehouse.di
     ``voucherflow.warehouse.dir`` takes precedence when set, so a cluster can
     point every job at shared storage.
     """
-    root = spark.conf.get("voucherflow.warehouse.dir", None) or spark.conf.get(setting)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root
+    return spark.conf.get("voucherflow.warehouse.dir", None) or spark.conf.get(setting)
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names inside a folder, sorted; none if the folder doesn't exist. Any other
+    failure of the storage is raised."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(hadoop)) if fs.exists(hadoop) else []
+
+
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Versions under ``path`` whose write has finished, oldest first."""
+    return [v for v in folders(spark, path) if "_SUCCESS" in folders(spark, f"{path}/{v}")]
+
+
+def new_version(run: str) -> str:
+    """A name that sorts after those of earlier versions."""
+    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{run}"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -75,104 +99,145 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
 
 
 def register_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
-    """Expose a report as a named view stored as SQL text, so every read
+    """Publish a report as a permanent view stored as SQL text, so every read
     re-plans against the current state of the tables it names."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
     return spark.table(name)
 
 
 class TableStore:
-    """Named tables under ``root``; ``database.table`` maps to ``root/database/table``."""
+    """Named tables under ``root``; ``database.table`` maps to ``root/database/table``.
+
+    ``run`` names the run that writes. A stopped run can be resumed under its
+    name: :meth:`finished` tells which tables it has written. Within a run,
+    reads return what the run itself wrote, whatever others write meanwhile.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, run: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.run = run or uuid.uuid4().hex
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-        except Exception:
-            return False
-        return True
+        return bool(complete_versions(self.spark, self.path(name)))
+
+    def finished(self, name: str) -> bool:
+        """Whether this run has written the table."""
+        return any(v.endswith(f"-{self.run}") for v in complete_versions(self.spark, self.path(name)))
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """Replace table ``name`` with ``df`` and return a reader of the stored rows."""
-        database = name.split(".")[0] if "." in name else None
-        if database:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        df.write.mode("overwrite").option("path", self.path(name)).saveAsTable(name)
-        return self.spark.table(name)
+        location = f"{self.path(name)}/{new_version(self.run)}"
+        df.write.parquet(location)
+        self._register(name, location)
+        return self.spark.read.parquet(location)
 
     def read(self, name: str) -> DataFrame:
-        """Read a stored table, registering it in the catalog if this session lacks it."""
-        if not self.spark.catalog.tableExists(name):
-            database = name.split(".")[0] if "." in name else None
-            if database:
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-            self.spark.catalog.createTable(name, path=self.path(name), source="parquet")
-        return self.spark.table(name)
+        """This run's version of a table, else the newest one."""
+        versions = complete_versions(self.spark, self.path(name))
+        if not versions:
+            raise FileNotFoundError(f"no complete version of {name} under {self.root}")
+        own = [v for v in versions if v.endswith(f"-{self.run}")]
+        return self.spark.read.parquet(f"{self.path(name)}/{(own or versions)[-1]}")
+
+    def _register(self, name: str, location: str) -> None:
+        """Point the catalog's table at a version. Readers see the old one or the
+        new one; only a change of columns makes the table anew."""
+        if "." in name:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+        columns = lambda df: [(f.name, f.dataType) for f in df.schema.fields]
+        written = columns(self.spark.read.parquet(location))
+        for attempt in range(5):
+            try:
+                if not self.spark.catalog.tableExists(name):
+                    self.spark.catalog.createTable(name, path=location, source="parquet")
+                elif columns(self.spark.table(name)) == written:
+                    self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+                    self.spark.catalog.refreshTable(name)
+                else:
+                    # Dropping an external table leaves its files.
+                    self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+                    continue
+                return
+            except AnalysisException as error:
+                # Another job has made or dropped the table in between.
+                if attempt == 4 or not re.search("ALREADY_EXISTS|NOT_FOUND", error.getCondition() or ""):
+                    raise
+        raise RuntimeError(f"{name} could not be registered: other jobs keep changing its columns")
 
 
 BUCKET = "_bucket"
 
 
 class BucketedTable:
-    """A Parquet table split into hash buckets of one key column.
+    """A table split into hash buckets of one key column.
 
-    An update names the keys it replaces; only the buckets holding those
-    keys are read and rewritten (dynamic partition overwrite), so the cost
-    of a merge follows the size of the batch, not of the table.
+    An update names the keys it replaces; only the buckets holding those keys
+    are read and written anew, so the cost of a merge follows the size of the
+    batch, not of the table. New buckets go to a new folder, and a small commit
+    table then says which folder holds each bucket. Until it is complete,
+    readers see the table as it was, so a stopped update can simply be repeated.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
         self.spark = spark
         self.path = path
         self.key = key
-        self.buckets = buckets
+        stored = self._state()
+        # The number of buckets is fixed when the table is first written.
+        self.buckets = stored["buckets"] if stored else buckets
 
     def bucket_of(self, column: str) -> "F.Column":
         return F.pmod(F.xxhash64(F.col(column)), F.lit(self.buckets)).cast("int")
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).schema
-        except Exception:
-            return False
-        return True
+        return self._state() is not None
+
+    def _state(self) -> dict | None:
+        """The last commit: its number, the schema, and the folder of each bucket."""
+        commits = complete_versions(self.spark, f"{self.path}/commits")
+        return self.spark.read.parquet(f"{self.path}/commits/{commits[-1]}").first().asDict() if commits else None
+
+    def _rows(self, state: dict, buckets: list[int] | None = None) -> DataFrame:
+        places = [f"{self.path}/data/{v}/{BUCKET}={b}" for b, v in state["places"].items() if buckets is None or b in buckets]
+        schema = StructType.fromJson(json.loads(state["schema"]))
+        return self.spark.read.schema(schema).parquet(*places) if places else self.spark.createDataFrame([], schema)
+
+    def _commit(self, df: DataFrame, before: dict | None, touched: list[int] | None) -> DataFrame:
+        """Write the rows of the touched buckets (all if None), then commit them."""
+        version = new_version("data")
+        df.withColumn(BUCKET, self.bucket_of(self.key)).write.partitionBy(BUCKET).parquet(f"{self.path}/data/{version}")
+        written = {int(f.split("=")[1]): version for f in folders(self.spark, f"{self.path}/data/{version}") if "=" in f}
+        kept = {b: v for b, v in before["places"].items() if b not in touched} if before and touched is not None else {}
+        number = before["number"] + 1 if before else 0
+        state = [(number, self.buckets, df.schema.json(), kept | written)]
+        commit = self.spark.createDataFrame(state, "number long, buckets int, schema string, places map<int,string>")
+        # Fails if another update has taken this number, instead of undoing it.
+        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/commits/{number:012d}")
+        return self.read()
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop(BUCKET)
+        state = self._state()
+        if state is None:
+            raise FileNotFoundError(f"no complete table under {self.path}")
+        return self._rows(state)
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Replace the whole table."""
-        df.withColumn(BUCKET, self.bucket_of(self.key)).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
-        return self.read()
+        return self._commit(df, self._state(), None)
 
     def upsert(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """Replace every row whose key is in ``keys`` (column ``_<key>``,
         NULL allowed) by ``rows``; keys without new rows are deleted."""
-        ensure_checkpoint_dir(self.spark)
         key_col = f"_{self.key}"
         # Bucket ids are bounded by the bucket count.
         touched = [r[0] for r in keys.select(self.bucket_of(key_col).alias(BUCKET)).distinct().collect()]
+        state = self._state()
         if not touched:
-            return self.read()
-        old = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
-        kept = old.join(keys, old[self.key].eqNullSafe(keys[key_col]), "left_anti").drop(key_col)
-        new = kept.unionByName(rows.withColumn(BUCKET, self.bucket_of(self.key)))
-        # Cut the lineage from the files about to be replaced.
-        new = new.checkpoint(eager=True)
-        (
-            new.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
-        present = {r[0] for r in new.select(BUCKET).distinct().collect()}
-        for b in set(touched) - present:
-            # A bucket whose rows were all removed: replace it with an empty file.
-            new.where(F.lit(False)).drop(BUCKET).write.mode("overwrite").parquet(f"{self.path}/{BUCKET}={b}")
-        return self.read()
+            return self._rows(state)
+        old = self._rows(state, touched)
+        kept = old.join(keys, old[self.key].eqNullSafe(keys[key_col]), "left_anti")
+        return self._commit(kept.unionByName(rows), state, touched)

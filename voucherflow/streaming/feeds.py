@@ -20,14 +20,24 @@ from voucherflow.functions import month_start, to_usd, trim_ws
 from voucherflow.operators import cleaning
 from voucherflow.plans import incremental
 from voucherflow.schema import AMOUNT_COLUMNS, COUNTRY, DATE, FEED_SCHEMA, GROSS, ORDER, RECENT, SOURCE, USER
-from voucherflow.sources import TableStore, ensure_checkpoint_dir
+from voucherflow.sources import TableStore, ensure_checkpoint_dir, folders
 
 BATCH = "batch_id"
 
 
-def read_feed_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """A feed folder or glob as a stream of appended files, all columns text."""
-    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+def read_feed_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A feed folder or glob as a stream of appended files, all columns text.
+
+    A micro-batch takes all files that have arrived unless ``files_per_trigger``
+    bounds it.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    return (reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader).parquet(source)
+
+
+def _read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stream's output so far; no rows if it has had no input yet."""
+    return spark.read.schema(schema).parquet(path) if folders(spark, path) else spark.createDataFrame([], schema)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -95,15 +105,10 @@ def start_monthly_bookings(spark: SparkSession, source: str, paths: StreamPaths,
 
 def monthly_bookings_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current monthly result from the per-batch outputs written so far."""
-    totals = spark.read.parquet(paths.output("monthly_totals")).groupBy("order_month").agg(
-        F.sum("rows").alias("rows"), F.sum("gross").alias("gross_bookings_usd")
-    )
-    try:
-        pairs = spark.read.parquet(paths.output("monthly_new_orders")).groupBy(
-            F.col("order_month").alias("_m")
-        ).agg(F.sum("new_orders").alias("_n"))
-    except Exception:
-        pairs = spark.createDataFrame([], "_m date, _n long")
+    totals = _read_output(spark, paths.output("monthly_totals"), "order_month date, rows long, gross double")
+    totals = totals.groupBy("order_month").agg(F.sum("rows").alias("rows"), F.sum("gross").alias("gross_bookings_usd"))
+    pairs = _read_output(spark, paths.output("monthly_new_orders"), "order_month date, new_orders long")
+    pairs = pairs.groupBy(F.col("order_month").alias("_m")).agg(F.sum("new_orders").alias("_n"))
     joined = totals.join(pairs, totals["order_month"].eqNullSafe(pairs["_m"]), "left")
     return joined.select(
         "order_month",
