@@ -186,11 +186,10 @@ def redact_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFra
     ``n_chars``, where present, follows the changed texts; NULL texts stay.
     """
     clean = let(docs["text"], lambda t: let(all_spans(t, allowed), lambda s: redact(t, s)))
-    changed = {"text": clean}
     stored = docs.withColumns({"__clean": clean})
     changed = {"text": F.col("__clean")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("__clean") == F.col("text"), F.col("n_chars")).otherwise(
+        changed["n_chars"] = F.when(F.equal_null(F.col("__clean"), F.col("text")), F.col("n_chars")).otherwise(
             F.length("__clean").cast(docs.schema["n_chars"].dataType)
         )
     return stored.select(*[changed.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])

@@ -108,7 +108,8 @@ def communication_matrix(sizes: DataFrame, shards: int, seed: int) -> DataFrame:
 
 
 def shuffle_into_shards(spark: SparkSession, rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
-    """Add ``shard`` and ``slot`` (gapless from 0 in each shard) to slim rows."""
+    """Add ``shard`` and ``slot`` (gapless from 0 in each shard) to slim rows,
+    which have no columns of these names."""
     part, order = "__part", "__order"
     stored = materialize(
         spark,
@@ -116,14 +117,15 @@ def shuffle_into_shards(spark: SparkSession, rows: DataFrame, shards: int, seed:
         "sharding",
     )
     matrix = communication_matrix(stored.groupBy(F.col(part).alias("part")).agg(F.count(F.lit(1)).alias("n")), shards, seed)
+    matrix = matrix.toDF("__of", "__ends")
     local = Window.partitionBy(part).orderBy(F.xxhash64(F.lit(seed), F.lit("local"), order), order)
     ranked = stored.withColumn("__rank", F.row_number().over(local) - 1)
     dealt = (
-        ranked.join(F.broadcast(matrix), ranked[part] == matrix["part"])
-        .withColumn("shard", F.size(F.filter("ends", lambda e: e <= F.col("__rank"))))
+        ranked.join(F.broadcast(matrix), ranked[part] == matrix["__of"])
+        .withColumn("shard", F.size(F.filter("__ends", lambda e: e <= F.col("__rank"))))
         .withColumn("__key", F.xxhash64(F.lit(seed), F.lit("shard"), order))
         .withColumn("__slice", F.pmod("__key", F.lit(SLICES)).cast("int"))
-        .drop("part", "ends", "__rank", part)
+        .drop("__of", "__ends", "__rank", part)
     )
     dealt = materialize(spark, dealt, "sharding")
     # At most shards * SLICES rows.
