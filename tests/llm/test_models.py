@@ -17,7 +17,7 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 PIECES = os.path.join(FOLDER, "piece_bpe_32k.model")
 BYTES = os.path.join(FOLDER, "byte_bpe_50k.json")
 
-SPELLINGS = ["  lead", "trail  ", "a  b   c", "▁ ▁▁x", "aaaa aaaabaaaab", "<s> <0x41>", "hahahaha", " " * 40 + "x", "\x00a\n\n b", "a\t \n", "x\xa0 y"]
+SPELLINGS = ["  lead", "trail  ", "a  b   c", "▁ ▁▁x", "aaaa aaaabaaaab", "<s> <0x41>", "an <|endoftext|> inside", "it's we'll", "hahahaha", " " * 40 + "x", "\x00a\n\n b", "a\t \n", "x\xa0 y"]
 
 
 def test_piece_encoding_round_trip(spark):

@@ -23,6 +23,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -38,6 +39,9 @@ QUANTUM = 256
 PART_TOKENS = 4_000_000
 END = 0
 
+# How the tokenizer splits text before merging bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # Characters that the tokenizer's pattern counts as white space.
 BLANK = r"\t-\r \x85\xa0  -     　"
 
@@ -63,16 +67,31 @@ def split_words(text: str) -> list[str]:
     return parts
 
 
+def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """Token ids by bytes. Byte-level vocabularies write printable bytes as
+    themselves and the others as the characters from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {bytes(byte[c] for c in token): i for token, i in vocabulary.items()}
+
+
 @cache
 def byte_pairs(path: str) -> ChunkTable:
     """Token ids, as little-endian 32-bit integers, of the parts of a text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    ordinary = {token: i for token, i in tokenizer.get_vocab().items() if token not in special}
+    # The same merges in a library that is faster on single words.
+    fast = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=byte_ranks(ordinary), special_tokens={}).encode_ordinary
 
     def encode(parts: list[str]) -> Iterator[bytes]:
-        spelled = [part[1:] if part[:1] == " " else " " + part for part in parts]
-        for encoding in tokenizer.encode_batch_fast(spelled, add_special_tokens=False):
-            yield array("I", encoding.ids).tobytes()
+        for part in parts:
+            spelled = part[1:] if part[:1] == " " else " " + part
+            if any(token in spelled for token in special):
+                yield array("I", tokenizer.encode(spelled, add_special_tokens=False).ids).tobytes()
+            else:
+                yield array("I", fast(spelled)).tobytes()
 
     return ChunkTable(split_words, encode)
 
