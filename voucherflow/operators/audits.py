@@ -65,9 +65,9 @@ def customer_trace(
     return raw_part.unionByName(dedup_part).unionByName(orders_part).unionByName(model_part)
 
 
-def reconcile_customers(orders: DataFrame, customers: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Customers whose line count or dollar gross differ between orders and
-    the customer model, or who exist on one side only."""
+def reconcile_customers(orders: DataFrame, customers: DataFrame, cents: int = 1) -> DataFrame:
+    """Customers whose line count differs between orders and the customer model,
+    whose dollar gross differs by more than ``cents``, or who exist on one side only."""
     from_orders = (
         orders.where(F.col(USER).isNotNull())
         .groupBy(USER)
@@ -90,7 +90,7 @@ def reconcile_customers(orders: DataFrame, customers: DataFrame, tolerance: floa
         .when(F.col("_in_orders").isNull(), F.lit("missing_in_orders"))
         .when(F.col("orders_rows") != F.col("customer_total_orders"), F.lit("count_mismatch"))
         .when(
-            (og.isNull() != cg.isNull()) | F.coalesce(F.abs(og - cg) > tolerance, F.lit(False)),
+            (og.isNull() != cg.isNull()) | F.coalesce(F.round(F.abs(og - cg) * 100) > cents, F.lit(False)),
             F.lit("total_mismatch"),
         )
     )

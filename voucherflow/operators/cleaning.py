@@ -129,9 +129,12 @@ def clean_orders(
         "platform_unknown",
         "platform_raw",
     )
+    # The second key equals the first for known users. Rows without one match
+    # nothing, and it spreads them over the shuffle by order id.
+    same_user = (F.col(USER) == F.col("_bf_user")) & (F.coalesce(USER, ORDER) == F.col("_bf_user"))
     missing = (
         standardised.where(F.col(COUNTRY).isNull())
-        .join(backfill, F.col(USER) == F.col("_bf_user"), "left")
+        .join(backfill, same_user, "left")
         .join(cities, F.col(CITY) == F.col("_lk_city"), "left")
         .withColumn(COUNTRY, F.coalesce(F.col("_bf_country"), F.col("_lk_country")))
         .withColumn("country_was_null", F.lit(True))

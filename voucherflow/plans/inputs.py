@@ -41,6 +41,9 @@ class Inputs:
     def column_notes(self) -> DataFrame:
         return read_column_notes(self.spark, self.path(COLUMN_NOTES))
 
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
     def raw(self) -> DataFrame:
         return raw_union(self.historical(), self.recent())
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voucherflow.operators import audits, catalog, cleaning, customers, lifecycle, quality, reports, revenue, rules
+from voucherflow.operators import audits, catalog, cleaning, customers, lifecycle, movement, quality, reports, revaluation, revenue, rules
 from voucherflow.plans import incremental, refresh
 from voucherflow.plans.inputs import Inputs
 from voucherflow.streaming import feeds as streams
@@ -151,6 +151,17 @@ def channel_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.channel_lifetime_value(Inputs(spark, data_dir).stored("orders"))
 
 
+def customer_base_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers joining, returning and lapsing per month."""
+    return movement.customer_base_movement(Inputs(spark, data_dir).orders())
+
+
+def fx_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dollar amounts per order line at official daily rates."""
+    inputs = Inputs(spark, data_dir)
+    return revaluation.fx_revaluation(inputs.stored("orders"), inputs.table("country_currency"), inputs.table("fx_reference"))
+
+
 def metric_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.metric_trend(Inputs(spark, data_dir).orders())
 
