@@ -4,9 +4,12 @@ Known forms (assignments to secret-like names, access key ids, long
 hexadecimal runs) are matched by pattern. In addition, every long run of
 key-like characters is scanned with a window whose Shannon entropy is updated
 from the counts of the one character that enters and the one that leaves.
-Hexadecimal runs and other runs have thresholds of their own, as random text
-of fewer distinct characters has less entropy. Runs that match the allow-list
-are not reported by the entropy scan; known forms always are.
+Random text of fewer distinct characters has less entropy, so hexadecimal
+digits, letters of one case with digits, and other characters have thresholds
+of their own. A key can stand between separators (``id=...``, ``/.../``), so
+the letters and digits between them are scanned by their own class, too. Runs
+that match the allow-list are not reported by the entropy scan; known forms
+always are. Spans can overlap.
 
 A NULL text counts as empty, and an empty text has no spans. Positions count
 code points; ends are exclusive. Columns other than ``text`` are not read.
@@ -14,7 +17,6 @@ code points; ends are exclusive. Columns other than ``text`` are not read.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,11 +36,22 @@ FORMS = {
 }
 
 ALPHABET = "0123456789abcdefABCDEFghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ+/_-="
+# Runs that are too short for the window have a shorter one.
 WINDOW = 24
-RUN = f"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
-# Least entropy in bits per character of a window, by character class.
-HEX_BITS = 3.0
+SHORT_WINDOW = 16
+RUN = f"[A-Za-z0-9+/_=-]{{{SHORT_WINDOW},}}"
+PART = f"[A-Za-z0-9]{{{SHORT_WINDOW},}}"
+# Least entropy in bits per character of a window and of a short window, by
+# character class. About 99 of 100 random keys of a window's length reach it.
+CLASSES = (
+    ("^([0-9a-f]+|[0-9A-F]+)$", 3.0, 2.7),
+    ("^([0-9a-z]+|[0-9A-Z]+)$", 3.5, 3.05),
+    ("^[0-9A-Za-z]+$", 3.8, 3.35),
+)
+# Paths and hyphenated names come close to keys that contain separators.
 KEY_BITS = 4.0
+# Short runs with at most one number are names or numbers, such as release2024.
+NAME = "^([A-Z]?[a-z]*[0-9]*[a-z]*|[A-Z]*[0-9]*[A-Z]*)$"
 # Runs of letters alone, identifiers made of words, counting sequences,
 # documentation examples and universally unique ids aren't secrets.
 ALLOWED = (
@@ -94,7 +107,7 @@ def known_forms(text: Column) -> dict[str, Column]:
     return {kind: form(order, kind, *how) for order, (kind, how) in enumerate(FORMS.items())}
 
 
-def dense_part(run: Column, bits: Column) -> Column:
+def dense_part(run: Column, window: Column, bits: Column) -> Column:
     """Start and end of the part of ``run`` whose windows reach ``bits`` of
     entropy per character; both NULL if none does.
 
@@ -107,7 +120,7 @@ def dense_part(run: Column, bits: Column) -> Column:
 
     def scan(code: Column) -> Column:
         def step(acc: Column, i: Column) -> Column:
-            enters, leaves = F.get(code, i), F.get(code, i - WINDOW)
+            enters, leaves = F.get(code, i), F.get(code, i - window)
             before = F.get(acc["counts"], enters)
             grown = F.get(acc["counts"], leaves) + (enters == leaves).cast("int")
             total = acc["total"] + term(before + 1) - term(before) + F.coalesce(term(grown - 1) - term(grown), F.lit(0.0))
@@ -115,11 +128,11 @@ def dense_part(run: Column, bits: Column) -> Column:
                 acc["counts"],
                 lambda c, k: c + (k == enters).cast("int") - F.coalesce((k == leaves).cast("int"), F.lit(0)),
             )
-            dense = (i >= WINDOW - 1) & (F.lit(math.log2(WINDOW)) - total / WINDOW >= bits)
+            dense = (i >= window - 1) & (F.log2(window) - total / window >= bits)
             return F.struct(
                 counts.alias("counts"),
                 total.alias("total"),
-                F.coalesce(acc["start"], F.when(dense, i - WINDOW + 1)).alias("start"),
+                F.coalesce(acc["start"], F.when(dense, i - window + 1)).alias("start"),
                 F.when(dense, i + 1).otherwise(acc["end"]).alias("end"),
             )
 
@@ -143,11 +156,27 @@ def entropy_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
             passes = passes & ~m["match"].rlike(pattern)
         return passes
 
-    def locate(m: Column) -> Column:
-        bits = F.when(m["match"].rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).otherwise(KEY_BITS)
-        return let(dense_part(m["match"], bits), lambda d: span(m["start"] + d["start"], m["start"] + d["end"], "entropy", len(FORMS)))
+    def stretch(match: Column, start: Column, bits: Column) -> Column:
+        return F.struct(match.alias("match"), start.alias("start"), bits.alias("bits"))
+
+    def part(m: Column, offset: Column) -> Column:
+        long = F.length(m["match"]) >= WINDOW
+        bits = F.coalesce(*[F.when(m["match"].rlike(c), F.when(long, usual).otherwise(short)) for c, usual, short in CLASSES])
+        return stretch(m["match"], offset + m["start"], F.when(long | ~m["match"].rlike(NAME), bits))
+
+    def stretches(run: Column) -> Column:
+        """The run's parts of letters and digits, and the run itself if it has other characters."""
+        parts = F.transform(F.filter(matches(run["match"], PART), suspicious), lambda m: part(m, run["start"]))
+        mixed = (F.length(run["match"]) >= WINDOW) & run["match"].rlike("[^A-Za-z0-9]")
+        return F.concat(parts, F.array(stretch(run["match"], run["start"], F.when(mixed, KEY_BITS))))
+
+    def locate(x: Column) -> Column:
+        window = F.when(F.length(x["match"]) >= WINDOW, WINDOW).otherwise(SHORT_WINDOW)
+        dense = let(window, lambda w: dense_part(x["match"], w, x["bits"]))
+        return let(dense, lambda d: span(x["start"] + d["start"], x["start"] + d["end"], "entropy", len(FORMS)))
 
-    return F.filter(F.transform(F.filter(matches(text, RUN), suspicious), locate), lambda s: s["start"].isNotNull())
+    scanned = F.filter(F.flatten(F.transform(F.filter(matches(text, RUN), suspicious), stretches)), lambda x: x["bits"].isNotNull())
+    return F.array_distinct(F.filter(F.transform(scanned, locate), lambda s: s["start"].isNotNull()))
 
 
 def joined(spans: Column) -> Column:
