@@ -65,8 +65,7 @@ def test_near_copies(spark):
     assert got == {i: (len(s), root(i)) for i, s in sets.items()}
 
 
-def test_repeated_passages(spark):
-    texts = odd_texts() + [(50 + i, " ".join(words(i, 20) + words(500, 70) + words(i + 90, 20))) for i in range(6)]
+def without_repeats(texts):
     first, expected = {}, {}
     for i, text in sorted(texts):
         w = split(text)
@@ -75,8 +74,27 @@ def test_repeated_passages(spark):
             if first.setdefault(tuple(w[k : k + 50]), i) < i:
                 covered.update(range(k, k + 50))
         expected[i] = (len(w), len(covered), " ".join(x for k, x in enumerate(w) if k not in covered))
+    return expected
+
+
+def test_repeated_passages(spark):
+    texts = odd_texts() + [(50 + i, " ".join(words(i, 20) + words(500, 70) + words(i + 90, 20))) for i in range(6)]
+    got = repeated_passages.remove_repeated_passages(spark, corpus(spark, texts)).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in got} == without_repeats(texts)
+
+
+def test_a_passage_in_many_surroundings_does_not_fill_one_shard(spark, monkeypatch):
+    index = repeated_passages.earliest_owners
+
+    def bounded(shard):
+        assert sum(map(len, shard.column("words").to_pylist())) / 8 <= 8000
+        return index(shard)
+
+    monkeypatch.setattr(repeated_passages, "SHARD_WORDS", 2000)
+    monkeypatch.setattr(repeated_passages, "earliest_owners", bounded)
+    texts = odd_texts() + [(50 + i, " ".join(words(i, 40) + words(500, 70) + words(i + 900, 40))) for i in range(300)]
     got = repeated_passages.remove_repeated_passages(spark, corpus(spark, texts)).collect()
-    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in got} == expected
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in got} == without_repeats(texts)
 
 
 def test_empty_tables(spark):

@@ -7,7 +7,9 @@ windows have equal anchors, and a segment is a run of windows with one anchor.
 Segments whose anchor several documents have are sent to shards by anchor.
 Each shard builds a compressed index over its distinct segments, streams them
 through it by backward search, and reports for every window of 50 words the
-smallest document that has it.
+smallest document that has it. A passage that many documents embed in different
+surroundings gives one anchor very many segments; their windows are instead
+spread by a hash of their own 50 words, under which equal windows still meet.
 
 A NULL text has no words. A row without ``doc_id`` is reported unchanged and
 repeats nothing; rows that repeat an id are treated alike.
@@ -15,11 +17,11 @@ repeats nothing; rows that repeat an id are treated alike.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -30,7 +32,8 @@ from voucherflow.sources import materialize
 
 WINDOW = 50
 ANCHOR = 8
-# Words of the segments that one shard indexes, on average.
+# Words of the segments that one shard indexes, on average. An anchor with more
+# than a quarter of that is crowded.
 SHARD_WORDS = 500_000
 
 
@@ -108,16 +111,21 @@ def segment_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "anchor long, digest long, owner long, words binary")
 
 
+def whole_windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of segments in a row: its segment, its place there, and
+    whether a window begins at it."""
+    of = np.repeat(np.arange(len(lengths)), lengths)
+    place = np.arange(len(of)) - (np.cumsum(lengths) - lengths)[of]
+    return of, place, place <= lengths[of] - WINDOW
+
+
 def earliest_owners(shard: pa.Table) -> pa.Table:
     """For runs of windows in each segment of a shard, the smallest document that has them."""
     words = [np.frombuffer(w, np.uint64) for w in shard.column("words").to_pylist()]
     lengths, flat = np.array([len(w) for w in words], np.int64), np.concatenate(words)
     index = FMIndex(flat, lengths, shard.column("owner").to_numpy(), WINDOW)
     least = index.matches(flat, lengths)
-    begins = np.cumsum(lengths) - lengths
-    of = np.repeat(np.arange(len(words)), lengths)
-    place = np.arange(len(flat)) - begins[of]
-    whole = place <= lengths[of] - WINDOW
+    of, place, whole = whole_windows(lengths)
     of, place, least = of[whole], place[whole], least[whole]
     first = np.flatnonzero(np.r_[True, (of[1:] != of[:-1]) | (least[1:] != least[:-1])])
     take = pa.array(of[first])
@@ -132,6 +140,37 @@ def earliest_owners(shard: pa.Table) -> pa.Table:
     )
 
 
+def window_hashes(words: DataFrame) -> DataFrame:
+    """Every window of the segments, with a hash of its words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            segment = [np.frombuffer(w, np.uint64) for w in batch.column(3).to_pylist()]
+            of, place, whole = whole_windows(np.array([len(w) for w in segment], np.int64))
+            begins = np.flatnonzero(whole)
+            hashes = group_hashes(np.concatenate(segment), WINDOW)[begins].view(np.int64)
+            owners = [batch.column(k).take(pa.array(of[begins])) for k in range(3)]
+            yield pa.RecordBatch.from_arrays([*owners, pa.array(place[begins]), pa.array(hashes)], names=["anchor", "digest", "owner", "skip", "window"])
+
+    slim = words.select("anchor", "digest", "owner", "words")
+    return slim.mapInArrow(run, "anchor long, digest long, owner long, skip long, window long")
+
+
+def owners_by_window(words: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """As ``earliest_owners``, for segments of crowded anchors: no step needs
+    all segments of an anchor in one place."""
+    windows = store(window_hashes(words))
+    shared = windows.groupBy("anchor", "window").agg(F.min("owner").alias("least"), F.count(F.lit(1)).alias("n"))
+    shared = store(shared.where("n > 1").drop("n"))
+    owned = windows.join(shared, ["anchor", "window"], "left").withColumn("owner", F.coalesce("least", "owner"))
+    # Windows in a row with one owner have the same difference of place and rank.
+    rank = F.row_number().over(Window.partitionBy("anchor", "digest", "owner").orderBy("skip"))
+    runs = owned.withColumn("run_of", F.col("skip") - rank).groupBy("anchor", "digest", "owner", "run_of")
+    return runs.agg(F.min("skip").alias("skip"), F.count(F.lit(1)).alias("run")).drop("run_of")
+
+
 def repeated_ranges(spark: SparkSession, texts: DataFrame) -> DataFrame:
     """(doc_id, first word, end) of repeated passages; ranges can overlap."""
     store = lambda df: materialize(spark, df, "repeated_passages")
@@ -146,8 +185,15 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame) -> DataFrame:
     shards = int((total[1] or 0) // SHARD_WORDS) + 1
     listed = distinct.groupBy("doc_id").agg(F.collect_list("segment").alias("segments"))
     words = store(segment_words(texts.join(listed.hint("merge"), "doc_id").select("doc_id", "text", "segments")))
+    size = F.sum(F.length("words")) / 8
+    crowded = store(words.groupBy("anchor").agg(size.alias("n")).where(F.col("n") > SHARD_WORDS // 4).select("anchor"))
+    split = not crowded.isEmpty()
+    indexed = words.join(crowded, "anchor", "left_anti") if split else words
     shard = F.pmod(F.xxhash64("anchor"), F.lit(shards))
-    runs = store(words.groupBy(shard).applyInArrow(earliest_owners, "anchor long, digest long, owner long, skip long, run long"))
+    runs = indexed.groupBy(shard).applyInArrow(earliest_owners, "anchor long, digest long, owner long, skip long, run long")
+    if split:
+        runs = runs.unionByName(owners_by_window(words.join(crowded, "anchor", "left_semi"), store))
+    runs = store(runs)
     repeated = found.join(runs, ["anchor", "digest"]).where("owner < doc_id")
     begin = F.col("first") + F.col("skip")
     return repeated.select("doc_id", begin.alias("begin"), (begin + F.col("run") + WINDOW - 1).alias("end"))
