@@ -46,6 +46,18 @@ def test_packing(spark):
     assert (filled[:-1] == packing.LENGTH).all() and filled.index.tolist() == list(range(len(filled)))
 
 
+def test_a_table_stored_source_by_source_is_mixed(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PART_TOKENS", 100_000)
+    rows = [(i, " ".join(words(i, 100)), "a" if i < 900 else "b") for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartitionByRange(4, "doc_id")
+    pieces = packing.pack(spark, docs, BYTES, with_ids=False).toPandas()
+    assert set(pieces["doc_id"]) == set(range(1200))
+    share = pieces.groupby("source")["length"].sum() / pieces["length"].sum()
+    served = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
+    mixed = (served["b"] / served.sum(axis=1) - share["b"]).abs() < 0.25
+    assert mixed.mean() > 0.8
+
+
 def test_sources_stay_near_their_share():
     tokens = [900] * 40
     queues, share = [list(range(30)), list(range(30, 40))], np.array([0.75, 0.25])

@@ -3,8 +3,10 @@
 Documents wait in one queue per source. A deficit round-robin serves the
 source that is furthest behind its share of all tokens, a piece at a time,
 until a sequence is full; what a source is owed carries over to the next
-sequence. Partitions are packed in parallel: what each one starts with is
-owed follows from the token counts of the partitions before it.
+sequence. Parts are packed in parallel: what each one starts with is owed
+follows from the token counts of the parts before it. Documents are spread over
+the parts at random, so that each part has all sources in about their shares,
+in whatever order the table is stored.
 
 Every token lies in exactly one piece, and only the last sequence of a part
 is shorter than the rest. A NULL text counts as empty and consists of the end
@@ -35,7 +37,7 @@ from voucherflow.sources import materialize
 LENGTH = 1024
 # A source is served this many tokens at a time, or the rest of a document.
 QUANTUM = 256
-# Documents are packed together in parts of about this many tokens.
+# Documents are packed together in parts of about this many tokens, on average.
 PART_TOKENS = 4_000_000
 END = 0
 
@@ -97,31 +99,36 @@ def byte_pairs(path: str) -> ChunkTable:
 
 
 def tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Per document its source, token ids (with the end token) and part."""
+    """Per document its source, token ids (with the end token) and place in the table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         table = byte_pairs(tokenizer)
-        part, filled = TaskContext.get().partitionId() << 24, 0
+        place = TaskContext.get().partitionId() << 33
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
-            ids, parts = [], []
+            ids = []
             for chunks in table.batch(batch.column(2).to_pylist()):
                 ids.append(np.frombuffer(b"".join(map(table.results.__getitem__, chunks)) + end, "<u4"))
-                if filled >= PART_TOKENS:
-                    part, filled = part + 1, 0
-                parts.append(part)
-                filled += len(ids[-1])
             counts = pa.array([len(x) for x in ids], pa.int64())
             # Two bytes an id where the ids allow it.
             packed = [x.astype("<u2").tobytes() if x.max() < 1 << 16 else x.tobytes() for x in ids]
-            columns = [batch.column(0), batch.column(1), pa.array(parts, pa.int64()), counts, pa.array(packed, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "source", "part", "tokens", "ids"])
+            places = pa.array(range(place, place + len(ids)), pa.int64())
+            place += len(ids)
+            columns = [batch.column(0), batch.column(1), places, counts, pa.array(packed, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "source", "place", "tokens", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     slim = docs.select("doc_id", F.col("source").cast("string"), text_of(docs).alias("text"))
-    return slim.mapInArrow(run, f"doc_id {kind}, source string, part long, tokens long, ids binary")
+    return slim.mapInArrow(run, f"doc_id {kind}, source string, place long, tokens long, ids binary")
+
+
+def spread(tokens: DataFrame) -> DataFrame:
+    """Give each document a part by a hash of its place, which no two documents share."""
+    total = tokens.agg(F.sum("tokens")).first()[0] or 0
+    part = F.pmod(F.xxhash64("place"), F.lit(-(-total // PART_TOKENS) or 1))
+    return tokens.select("doc_id", "source", part.alias("part"), "tokens", "ids")
 
 
 def part_plan(tokens: DataFrame, length: int) -> DataFrame:
@@ -180,7 +187,7 @@ def deal(queues: list[list[int]], tokens: list[int], share: np.ndarray, owed: np
 
 def pack(spark: SparkSession, docs: DataFrame, tokenizer: str, length: int = LENGTH, with_ids: bool = True) -> DataFrame:
     """One row per piece; ``ids`` holds its token ids as little-endian 32-bit integers."""
-    tokens = materialize(spark, tokenize(docs, tokenizer), "packing")
+    tokens = spread(materialize(spark, tokenize(docs, tokenizer), "packing"))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(docs: pa.Table, plan: pa.Table) -> pa.Table:
