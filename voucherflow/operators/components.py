@@ -1,4 +1,4 @@
-"""Connected components of links between documents.
+"""Connected components of links, for ids of any type that can be ordered.
 
 Links are rewritten until every node points at the smallest node it can
 reach. A large-star round hangs each node's larger neighbours on its smallest
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voucherflow.sources import materialize
+from voucherflow.sources import materialize, working_tables
 
 
 def large_star(links: DataFrame) -> DataFrame:
@@ -29,13 +29,14 @@ def small_star(links: DataFrame) -> DataFrame:
 
 
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
-    """From links (a, b) between integer ids: (a, b) with b the smallest id that
-    a is connected to, for every a that isn't the smallest itself."""
+    """From links (a, b): (a, b) with b the smallest id that a is connected to, for
+    every a that isn't the smallest itself. NULL ids link nothing."""
     pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    pairs, state = materialize(spark, pairs, "components"), None
-    while True:
-        now = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
-            return pairs
-        state = now
-        pairs = materialize(spark, small_star(large_star(pairs).distinct()).distinct(), "components")
+    with working_tables(spark, "components") as store:
+        pairs, state = store(pairs), None
+        while True:
+            now = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+            if now == state or not now[0]:
+                return materialize(spark, pairs, "components")
+            state = now
+            pairs = store(small_star(large_star(pairs).distinct()).distinct())

@@ -11,11 +11,14 @@ comments work.
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 import re
 import time
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,9 +56,9 @@ def new_version(run: str) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder;
-    only when neither is set (a local run) fall back to a folder under the
-    work folder.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder. When
+    neither is set, a local run uses a folder under the work folder; on a
+    cluster that could be a disk other machines can't see, so it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -63,6 +66,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to storage that all machines share")
     return os.path.join(resolve_work_dir(spark), "_checkpoints")
 
 
@@ -98,6 +103,45 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def drop_finished_shuffles(spark: SparkSession) -> None:
+    """From now on, remove each query's shuffle files when it ends. This suits jobs
+    that store their results; others would compute a shuffle again."""
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+
+
+@contextmanager
+def working_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores a table and reads it back, as :func:`materialize`
+    does, for tables that nothing needs after the block.
+
+    They are removed at its end, and the shuffle files of each query as soon as
+    its result is stored. What the block returns must therefore be stored
+    elsewhere before.
+    """
+    folder, count, before = new_run_dir(spark, purpose), itertools.count(), spark.conf.get(SHUFFLE_CLEANUP)
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(count)}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    drop_finished_shuffles(spark)
+    try:
+        yield store
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+        remove_folder(spark, folder)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job has made itself."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop, True)
+
+
 def register_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
     """Publish a report as a permanent view stored as SQL text, so every read
     re-plans against the current state of the tables it names."""
