@@ -14,11 +14,12 @@ result; further columns are ignored.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voucherflow.llm.text import SPACE, read_documents, text_of
-from voucherflow.sources import materialize
+from voucherflow.sources import materialize, working_tables
 
 # The sketch is split by digest into SKETCHES parts, each of which reports at
 # most FREQUENT digests, so SKETCHES * FREQUENT bounds the rows broadcast.
@@ -90,13 +91,30 @@ def copy_groups(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_places(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add ``__row``, which names each row by its place in the table's files. A table
+    that doesn't come from files is stored first.
+
+    Where a join or a generator has repeated rows since ``docs`` was read, store it
+    before, as the repeats would share a place.
+    """
+    try:
+        file = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        docs = materialize(spark, docs, "exact_dedup")
+        file = docs.metadataColumn("_metadata")
+    path, seed = file["file_path"], F.lit(1)
+    return docs.withColumn("__row", F.struct(F.xxhash64(path).alias("file"), F.xxhash64(seed, path).alias("file2"), file["row_index"].alias("index")))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns kept."""
-    row = "__row"
-    stored = materialize(spark, docs.withColumn(row, F.monotonically_increasing_id()), "exact_dedup")
-    rows = materialize(spark, digests(stored, stored[row]), "exact_dedup")
-    copies = copy_groups(rows).where(~F.col("kept")).select(F.col("row").alias(row))
-    return stored.join(copies.hint("merge"), row, "left_anti").select(*docs.columns)
+    placed = with_places(spark, docs)
+    with working_tables(spark, "exact_dedup") as store:
+        rows = store(digests(placed, placed["__row"]))
+        copies = copy_groups(rows).where(~F.col("kept")).select(F.col("row").alias("__row"))
+        copies = materialize(spark, copies, "exact_dedup")
+    return placed.join(copies.hint("merge"), "__row", "left_anti").select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

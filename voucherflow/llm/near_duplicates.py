@@ -23,8 +23,7 @@ is reported alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -33,9 +32,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from voucherflow.llm.components import components
 from voucherflow.llm.text import read_documents, text_of
-from voucherflow.sources import materialize
+from voucherflow.operators.components import components
+from voucherflow.sources import materialize, working_tables
 
 WORDS = 5
 # Linked from a similarity of 80 / 100; two sets of sizes m and n then differ
@@ -130,18 +129,6 @@ def sketch(s: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.uint64)
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let each finished query remove its shuffle files, as its result is stored."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def arrays(values: list[np.ndarray]) -> pa.Array:
     """A list column from arrays of 64-bit numbers."""
     ends = np.cumsum([0, *map(len, values)])
@@ -174,15 +161,15 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, shingles array<long>")
 
 
-def similar_pairs(spark: SparkSession, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def similar_pairs(store: Callable[[DataFrame], DataFrame], pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Of stored pairs (a, b), those whose sets are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(spark, shingle_sets(texts.join(ids.hint("merge"), "doc_id", "left_semi")), "near_duplicates")
+    sets = store(shingle_sets(texts.join(ids.hint("merge"), "doc_id", "left_semi")))
     of_a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     of_b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     compared = pairs.join(of_a, "a").join(of_b, "b").withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
     alike = compared.where(100 * F.col("common") >= SIMILAR * (F.size("of_a") + F.size("of_b") - F.col("common")))
-    return materialize(spark, alike.select("a", "b"), "near_duplicates")
+    return store(alike.select("a", "b"))
 
 
 def may_be_similar(n: str, m: str, sketch: str, other: str) -> F.Column:
@@ -194,8 +181,7 @@ def may_be_similar(n: str, m: str, sketch: str, other: str) -> F.Column:
 def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document: documents with the
     same component are connected by links, and it is the smallest of their ids."""
-    store = lambda df: materialize(spark, df, "near_duplicates")
-    with short_lived_shuffles(spark):
+    with working_tables(spark, "near_duplicates") as store:
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of(docs).alias("text"))
         # Equal texts have equal sets, so the first of them stands for all. Texts
         # without words have no links, not even with each other.
@@ -217,7 +203,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
         stars = members.where("doc_id <> least").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct()
         judged = stars.join(facts.withColumnRenamed("doc_id", "a"), "a").join(of_b, "b")
         stars = store(judged.select("a", "b", may_be_similar("n", "m", "sketch", "other").alias("possible")))
-        linked = similar_pairs(spark, stars.where("possible").select("a", "b"), texts)
+        linked = similar_pairs(store, stars.where("possible").select("a", "b"), texts)
         joined = components(spark, linked)
 
         # What isn't similar to the first of its group can be to another member.
@@ -233,7 +219,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
         meets = (F.col("signature") == F.col("in")) & (F.col("a") != F.col("b")) & (F.col("component") != F.col("of_b"))
         pairs = rest.join(others, meets & may_be_similar("n", "m", "sketch", "other"))
         pairs = store(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-        linked = linked.unionByName(similar_pairs(spark, pairs, texts))
+        linked = linked.unionByName(similar_pairs(store, pairs, texts))
         final = components(spark, linked).toDF("first", "component")
 
         sizes = described.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("first"), F.col("n").alias("n_shingles"))
@@ -241,7 +227,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
         every = every.withColumn("first", F.coalesce("first", "doc_id")).join(sizes.distinct(), "first").join(final, "first", "left")
         found = every.select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
         alone = described.where("doc_id IS NULL").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-        return store(found.unionByName(alone))
+        return materialize(spark, found.unionByName(alone), "near_duplicates")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherflow.llm.text import let, read_documents, text_of, words
-from voucherflow.sources import materialize
+from voucherflow.sources import working_tables
 
 SYMBOLS = "[#*$%&|<>]"
-SAMPLE_ROWS = 2000
-
+# Texts whose rejection is timed; enough for a rule to take longer than its job does.
+SAMPLE_ROWS = 10_000
 
 # With up to this many distinct repeated windows, looking each window up among
 # them is cheaper than sorting all windows with their positions.
@@ -105,9 +105,23 @@ RULES = (
 )
 
 
-def from_text(text: Column) -> Measure:
+def first_rejection(rules: Sequence[Rule], measure: Measure) -> Column:
+    """Name of the first rule that rejects, or NULL; later rules aren't evaluated."""
+    verdict = F.lit(None).cast("string")
+    for rule in reversed(rules):
+        verdict = F.when(rule.rejects(measure), F.lit(rule.name)).otherwise(verdict)
+    return verdict
+
+
+def from_text(text: Column, split: Column | None = None) -> Measure:
     """Measures computed from the text where, and only where, a rule needs them."""
-    return lambda name: MEASURES[name](text, words(text))
+    return lambda name: MEASURES[name](text, words(text) if split is None else split)
+
+
+def verdict(text: Column, rules: Sequence[Rule]) -> Column:
+    """Name of the first rule that rejects a text, or NULL. The text is split into
+    words once for all rules."""
+    return let(words(text), lambda split: first_rejection(rules, from_text(text, split)))
 
 
 def estimate_order(spark: SparkSession, docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
@@ -115,36 +129,36 @@ def estimate_order(spark: SparkSession, docs: DataFrame, rules: Sequence[Rule],
     total = docs.count()
     if not total:
         return list(rules)
-    sample = materialize(spark, docs.select(text_of(docs).alias("text")).sample(min(1.0, sample_rows / total), seed=7), "rule_sample")
-    gain = {}
-    for rule in rules:
-        probe = sample.agg(F.count_if(rule.rejects(from_text(F.col("text")))))
-        probe.collect()  # one row; the first run also compiles the plan
-        began = time.perf_counter()
-        rejected = probe.collect()[0][0]
-        gain[rule.name] = rejected / (time.perf_counter() - began)
+    with working_tables(spark, "rule_sample") as store:
+        sample = store(docs.select(text_of(docs).alias("text")).sample(min(1.0, sample_rows / total), seed=7))
+
+        def measure(*tried: Rule) -> tuple[int, float]:
+            """How many texts the rules reject, and the seconds that takes."""
+            probe = sample.agg(F.count_if(verdict(F.col("text"), tried).isNotNull()))
+            probe.collect()  # one row; the first run also compiles the plan
+            began = time.perf_counter()
+            return probe.collect()[0][0], time.perf_counter() - began
+
+        # What a job takes that only splits the texts, which every rule shares.
+        _, shared = measure(Rule("none", lambda m: m("n_words") < 0))
+        gain = {}
+        for rule in rules:
+            rejected, seconds = measure(rule)
+            gain[rule.name] = rejected / max(seconds - shared, 1e-3)
     return sorted(rules, key=lambda rule: -gain[rule.name])
 
 
-def first_rejection(rules: Sequence[Rule], measure: Measure) -> Column:
-    """Name of the first rule that rejects, or NULL; later rules aren't evaluated."""
-    verdict = F.lit(None).cast("string")
-    for rule in reversed(rules):
-        verdict = F.when(rule.rejects(measure), F.lit(rule.name)).otherwise(verdict)
-    return verdict
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """``docs`` without the rows that a rule rejects."""
-    ordered = estimate_order(spark, docs, rules)
-    return docs.where(first_rejection(ordered, from_text(text_of(docs))).isNull())
+    return docs.where(verdict(text_of(docs), estimate_order(spark, docs, rules)).isNull())
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of the rules for every document.
 
     All measures are reported here, so the cascade reads them from columns
-    and computes only what isn't reported.
+    and computes only what isn't reported. ``failed_rule`` is the first in the
+    rules' own order that rejects, whatever order they were applied in.
     """
     docs = read_documents(spark, data_dir)
     ordered = estimate_order(spark, docs, RULES)
@@ -154,6 +168,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = split.select("doc_id", "text", "words", *[build(name).cast("long").alias(name) for name in reported])
     measure = lambda name: F.col(name) if name in reported else build(name)
     base_failed = BASE_RULES[0].rejects(measure) | BASE_RULES[1].rejects(measure)
-    rejected = first_rejection(ordered, measure)
-    judged = measured.select("doc_id", *reported, base_failed.alias("base_failed"), rejected.alias("failed_rule"))
+    failed_rule = F.when(first_rejection(ordered, measure).isNotNull(), first_rejection(RULES, measure))
+    judged = measured.select("doc_id", *reported, base_failed.alias("base_failed"), failed_rule.alias("failed_rule"))
     return judged.withColumn("kept", F.col("failed_rule").isNull())

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from voucherflow.llm.fm_index import FMIndex
-from voucherflow.llm.near_duplicates import MULTIPLIER, mix, short_lived_shuffles
+from voucherflow.llm.near_duplicates import MULTIPLIER, mix
 from voucherflow.llm.text import read_documents, text_of
-from voucherflow.sources import materialize
+from voucherflow.sources import materialize, working_tables
 
 WINDOW = 50
 ANCHOR = 8
@@ -171,9 +171,8 @@ def owners_by_window(words: DataFrame, store: Callable[[DataFrame], DataFrame])
     return runs.agg(F.min("skip").alias("skip"), F.count(F.lit(1)).alias("run")).drop("run_of")
 
 
-def repeated_ranges(spark: SparkSession, texts: DataFrame) -> DataFrame:
+def repeated_ranges(store: Callable[[DataFrame], DataFrame], texts: DataFrame) -> DataFrame:
     """(doc_id, first word, end) of repeated passages; ranges can overlap."""
-    store = lambda df: materialize(spark, df, "repeated_passages")
     found = store(find_segments(texts.where("doc_id IS NOT NULL")))
     shared = found.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").select("anchor")
     found = store(found.join(shared, "anchor", "left_semi"))
@@ -224,8 +223,8 @@ def without_repeats(texts: DataFrame) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Every document's text without repeated passages, and its word counts."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of(docs).alias("text"))
-    with short_lived_shuffles(spark):
-        ranges = repeated_ranges(spark, texts).groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
+    with working_tables(spark, "repeated_passages") as store:
+        ranges = repeated_ranges(store, texts).groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
         ranges = materialize(spark, ranges, "repeated_passages")
     return without_repeats(texts.join(ranges.hint("merge"), "doc_id", "left").select("doc_id", "text", "ranges"))
 
