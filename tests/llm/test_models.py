@@ -2,6 +2,7 @@
 
 import math
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -88,6 +89,27 @@ def test_lattice_sums_over_all_spellings():
         assert math.isclose(model.log_probabilities([word.encode()], weights)[0], math.log(total("▁" + word)), rel_tol=1e-9)
 
 
+def test_long_words_are_read_in_blocks(monkeypatch):
+    model = lattice_lm.lattice(PIECES)
+    weights = model.weights(model.first_weights)
+    longer = ["".join(words(k, 40)) + "日本語 é".replace(" ", "") * k for k in range(5)]
+    whole = [model.forward(model.arcs(codes), codes.shape[1], weights)[-1][0] for word in longer for codes in [model.codes(["▁" + word])]]
+    for block in (lattice_lm.BLOCK, 70, 16, 3):
+        monkeypatch.setattr(lattice_lm, "BLOCK", block)
+        assert np.allclose(model.log_probabilities([w.encode() for w in longer], weights), whole, rtol=1e-12)
+
+
+def test_a_word_of_a_million_characters_takes_bounded_memory():
+    model = lattice_lm.lattice(PIECES)
+    weights = model.weights(model.first_weights)
+    word = ("".join(words(3, 2000)) * 200)[:1_000_000].encode()
+    tracemalloc.start()
+    score = model.log_probabilities([word], weights)[0]
+    used = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert -1e8 < score < -1e5 and used < 200e6
+
+
 def test_likelihood(spark):
     texts = odd_texts()
     docs = corpus(spark, texts)

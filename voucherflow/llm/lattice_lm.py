@@ -21,13 +21,15 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voucherflow.llm.text import read_documents, text_of
+from voucherflow.llm.text import most_frequent, read_documents, text_of
 from voucherflow.sources import materialize
 
 # Scores of at most this many words, the most frequent, go to every worker.
@@ -35,6 +37,9 @@ COMMON_WORDS = 100_000
 # A task passes on its word counts when it holds this many words.
 HELD_WORDS = 400_000
 LATTICE_WORDS = 20_000
+# Longer words, as in languages without spaces, are read block by block.
+LONG_WORD = 100
+BLOCK = 50_000
 END = b""
 END_SHARE, UNKNOWN_SHARE = 0.01, 1e-4
 BASE = np.uint64(1_000_003)
@@ -76,12 +81,11 @@ class Lattice:
         known = (1 - END_SHARE - UNKNOWN_SHARE) * counts / counts.sum()
         return np.log(np.r_[known, UNKNOWN_SHARE / 0x110000])
 
-    def groups(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def groups(self, spelled: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places and characters of words of one length, a bounded number at a time."""
-        spelled = ["▁" + w.decode("utf-8", "replace") for w in words]
         lengths = np.array([len(w) for w in spelled])
         order = np.argsort(lengths, kind="stable")
-        for same in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
+        for same in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if spelled else []:
             step = max(1, LATTICE_WORDS * 10 // max(10, lengths[same[0]]))
             for i in range(0, len(same), step):
                 yield same[i : i + step], self.codes([spelled[k] for k in same[i : i + step]])
@@ -107,21 +111,59 @@ class Lattice:
             reach[end] = np.logaddexp.reduce([reach[s] + weights[arcs[s, end]] for s in starts], axis=0)
         return reach
 
+    def pieces_in(self, codes: np.ndarray, weights: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """All pieces in a row of characters, by where they end: end, length and weight."""
+        found, hashes = [], np.zeros(len(codes) + 1, np.uint64)
+        for length in range(1, min(self.longest, len(codes)) + 1):
+            # The hash of each ``length`` characters follows from that of one fewer.
+            hashes = hashes[:-1] * BASE + codes[length - 1 :] + np.uint64(1)
+            at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+            known = self.keys[at] == hashes
+            ends = np.flatnonzero(known | (length == 1))
+            found.append((ends + length, np.full(len(ends), length), np.where(known, weights[at], weights[-1])[ends]))
+        ends, lengths, logs = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.argsort(ends, kind="stable")
+        return zip(ends[order].tolist(), lengths[order].tolist(), logs[order].tolist())
+
+    def long_word(self, word: str, weights: np.ndarray) -> float:
+        """Log probability of one word of any length. Of the positions passed, only
+        as many are kept as the longest piece spans."""
+        reach = [0.0]
+        for start in range(0, len(word), BLOCK):
+            # Pieces that end in this block can begin before it.
+            before = min(start, self.longest - 1)
+            codes = self.codes([word[start - before : start + BLOCK]])[0]
+            reach, base = reach[-before - 1 :], start - before
+            for end, arcs in groupby(self.pieces_in(codes, weights), itemgetter(0)):
+                if end + base <= start:
+                    continue
+                ways = [reach[end - length] + log for _, length, log in arcs]
+                best = max(ways)
+                reach.append(best + math.log(sum([math.exp(way - best) for way in ways])))
+        return reach[-1]
+
     def log_probabilities(self, words: list[bytes], weights: np.ndarray) -> np.ndarray:
+        spelled = ["▁" + w.decode("utf-8", "replace") for w in words]
         out = np.full(len(words), math.log(END_SHARE))
-        for at, codes in self.groups(words):
+        short = np.array([i for i, word in enumerate(spelled) if len(word) <= LONG_WORD], np.int64)
+        for at, codes in self.groups([spelled[i] for i in short]):
             if codes.shape[1] > 1:  # the end token has no characters
-                out[at] = self.forward(self.arcs(codes), codes.shape[1], weights)[-1]
+                out[short[at]] = self.forward(self.arcs(codes), codes.shape[1], weights)[-1]
+        for i, word in enumerate(spelled):
+            if len(word) > LONG_WORD:
+                out[i] = self.long_word(word, weights)
         return out
 
     def expected_counts(self, words: list[bytes], counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """How often each piece is used, over all spellings by their probability."""
+        """How often each piece is used, over all spellings by their probability.
+        Long words are taken in stretches, whose ends no piece crosses here."""
+        spelled = ["▁" + w.decode("utf-8", "replace") for w in words]
+        counts = np.repeat(counts, [-(-len(word) // LONG_WORD) for word in spelled])
+        spelled = [word[i : i + LONG_WORD] for word in spelled for i in range(0, len(word), LONG_WORD)]
         total = np.zeros(len(self.keys))
         padded = np.r_[weights[:-1], NONE, weights[-1]]
-        for at, codes in self.groups(words):
+        for at, codes in self.groups(spelled):
             length = codes.shape[1]
-            if length == 1:
-                continue
             arcs = self.arcs(codes)
             reach = self.forward(arcs, length, weights)
             leave = np.full_like(reach, NONE)
@@ -193,7 +235,8 @@ def piece_weights(words: DataFrame, vocabulary: str, rounds: int = 2) -> np.ndar
 def likelihood(spark: SparkSession, docs: DataFrame, held_out: Column, vocabulary: str) -> DataFrame:
     """Log10 probability of every text, learned from those not ``held_out``.
 
-    ``base_score`` is the smoothed word-frequency score, for comparison.
+    ``lattice_score`` is what the pieces alone give, without the arcs for known
+    words; ``base_score`` is the smoothed word-frequency score, for comparison.
     """
     texts = docs.select("doc_id", held_out.alias("held_out"), text_of(docs).alias("text"))
     words = materialize(spark, count_words(texts.where(~F.col("held_out")).select("text")), "lattice_lm")
@@ -201,12 +244,13 @@ def likelihood(spark: SparkSession, docs: DataFrame, held_out: Column, vocabular
     train = train or 0
     new_share = min(0.5, max(once, 1) / train) if train else 1.0
     weights = piece_weights(words, vocabulary)
-    common = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
+    common = most_frequent(words, "n", COMMON_WORDS).collect()
     names, counts = [bytes(row["word"]) for row in common], np.array([row["n"] for row in common], float)
     spelled = lattice(vocabulary).log_probabilities(names, weights) if names else np.zeros(0)
     divisor = train + 0.1 * (distinct + 1)
     common_base = np.log10((counts + 0.1) / divisor)
     common_score = np.log10((1 - new_share) * counts / max(train, 1) + new_share * np.exp(spelled))
+    common_spelled = spelled / math.log(10)
     place = {name: i for i, name in enumerate(names)}
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -224,16 +268,16 @@ def likelihood(spark: SparkSession, docs: DataFrame, held_out: Column, vocabular
                 # The sums over common words take a row whose word no text can have.
                 rare += [b" %d" % row, *others]
                 times += [len(known), *others.values()]
-                common.append((common_base[known].sum(), common_score[known].sum()))
+                common.append((common_base[known].sum(), common_score[known].sum(), common_spelled[known].sum()))
                 of += [i] * (1 + len(others))
                 rows += [row] * (1 + len(others))
                 row += 1
             of = np.array(of, np.int64)
             first = np.flatnonzero(np.diff(of, prepend=-1))
-            base, score = np.full(len(of), np.nan), np.zeros(len(of))
+            base, score, pure = np.full(len(of), np.nan), np.zeros(len(of)), np.full(len(of), np.nan)
             other = np.ones(len(of), bool)
             other[first] = False
-            base[first], score[first] = np.array(common).reshape(-1, 2).T
+            base[first], score[first], pure[first] = np.array(common).reshape(-1, 3).T
             distinct, back = np.unique(np.array(rare, object)[other], return_inverse=True)
             score[other] = pieces.log_probabilities(distinct.tolist(), weights)[back] if len(distinct) else 0
             yield pa.RecordBatch.from_arrays(
@@ -245,11 +289,12 @@ def likelihood(spark: SparkSession, docs: DataFrame, held_out: Column, vocabular
                     pa.array(times, pa.int64()),
                     pa.array(base, from_pandas=True),
                     pa.array(score),
+                    pa.array(pure, from_pandas=True),
                 ],
-                names=["row", "doc_id", "held_out", "word", "times", "base", "score"],
+                names=["row", "doc_id", "held_out", "word", "times", "base", "score", "pure"],
             )
 
-    schema = f"row long, doc_id {kind}, held_out boolean, word binary, times long, base double, score double"
+    schema = f"row long, doc_id {kind}, held_out boolean, word binary, times long, base double, score double, pure double"
     rare = texts.mapInArrow(run, schema).join(words, "word", "left")
     seen = F.coalesce(F.col("n"), F.lit(0))
     summed = F.col("base").isNotNull()
@@ -267,6 +312,7 @@ def likelihood(spark: SparkSession, docs: DataFrame, held_out: Column, vocabular
             F.lit(train).cast("long").alias("train_tokens"),
             F.sum(base).alias("base_score"),
             F.sum(F.when(summed, F.col("score")).otherwise(F.col("times") * log)).alias("score"),
+            F.sum(F.coalesce("pure", F.col("times") * F.col("score") / math.log(10))).alias("lattice_score"),
         )
         .drop("row")
     )

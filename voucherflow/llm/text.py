@@ -34,3 +34,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def uniform(*key: Column) -> Column:
     """A repeatable uniform number in [0, 1) for a key."""
     return F.shiftrightunsigned(F.xxhash64(*key), 11).cast("double") / F.lit(float(1 << 53))
+
+
+def most_frequent(counts: DataFrame, column: str, limit: int) -> DataFrame:
+    """The rows of ``counts`` with the greatest ``column``, at most ``limit`` of them.
+
+    Rows are first counted by the size of their count, a few hundred groups at
+    most, so that no task sorts or sends more than what is kept. Rows of the
+    least size are kept all or not at all.
+    """
+    size = F.floor(4 * F.log2(column))
+    kept, least = 0, None
+    for row in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        kept += row["count"]
+        if kept > limit:
+            break
+        least = row["size"]
+    return counts.where(F.lit(False) if least is None else size >= least)

@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 from voucherflow.llm.chunks import ChunkTable
 from voucherflow.llm.packing import APART, PATTERN, byte_ranks
 from voucherflow.llm.piece_encoding import SPACE
-from voucherflow.llm.text import read_documents, text_of
+from voucherflow.llm.text import most_frequent, read_documents, text_of
 from voucherflow.sources import materialize
 
 # Counts of at most this many pairs, the most frequent, go to every worker.
@@ -183,17 +183,7 @@ def other_links(aligned: DataFrame, pair: TokenizerPair) -> DataFrame:
 
 def common_pairs(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent pairs, at most COMMON_PAIRS, in order, with their counts."""
-    # Pairs per power of the fourth root of two: a few hundred rows at most.
-    level = F.floor(4 * F.log2("links"))
-    least, so_far = None, 0
-    for row in pairs.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
-        so_far += row["count"]
-        if so_far > COMMON_PAIRS:
-            break
-        least = row["level"]
-    if least is None:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    rows = pairs.where(level >= least).toArrow().sort_by("pair")
+    rows = most_frequent(pairs, "links", COMMON_PAIRS).toArrow().sort_by("pair")
     return rows["pair"].to_numpy(), rows["links"].to_numpy()
 
 
