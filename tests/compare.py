@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["feed_historical", "feed_recent", "city_country", "column_notes"]
+TABLES = ["feed_historical", "feed_recent", "city_country", "column_notes", "customer_contacts"]
 
 
 def data_root() -> str:

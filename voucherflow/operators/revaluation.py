@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voucherflow.functions import to_usd
+from voucherflow.operators.reports import fx_rate_table
 from voucherflow.schema import COUNTRY, DATE, FX, GROSS, MARGIN, ORDER, VFM
 
 
@@ -49,3 +50,31 @@ def fx_revaluation(orders: DataFrame, country_currency: DataFrame, rates: DataFr
         to_usd(MARGIN, "usd_rate").alias("margin_1_usd"),
         to_usd(VFM, "usd_rate").alias("vfm_usd"),
     )
+
+
+# A rate is judged by those of this many days before and after, if there are enough.
+DAYS_AROUND, FEWEST_RATES = 15, 10
+
+
+def median_sql(values: str) -> str:
+    """Middle value of a sorted array, or the mean of the middle two."""
+    return f"(({values})[int((size({values}) - 1) / 2)] + ({values})[int(size({values}) / 2)]) / 2"
+
+
+def fx_rate_outliers(orders: DataFrame) -> DataFrame:
+    """Order lines whose rate differs from the typical rate of their country and
+    weeks by more than 2% and by more than six times the usual spread.
+
+    Medians are taken over one rate a day, so each is one of at most 31 values,
+    however many lines a day has. ``orders`` is read twice, so it should be stored.
+    """
+    daily = fx_rate_table(orders.where(F.col(COUNTRY) != "")).select(F.col(COUNTRY).alias("country"), DATE, "rate")
+    around = F.sequence(F.date_sub(DATE, DAYS_AROUND), F.date_add(DATE, DAYS_AROUND))
+    near = daily.select("country", F.explode(around).alias("day"), "rate").groupBy("country", "day").agg(F.sort_array(F.collect_list("rate")).alias("rates"))
+    typical = near.where(F.size("rates") >= FEWEST_RATES).withColumn("typical_rate", F.expr(median_sql("rates")))
+    typical = typical.withColumn("apart", F.expr("array_sort(transform(rates, r -> abs(r - typical_rate)))"))
+    typical = typical.select("country", "day", "typical_rate", F.expr(median_sql("apart")).alias("spread"))
+    lines = orders.where(F.col(FX).isNotNull()).select(ORDER, COUNTRY, DATE, F.col(FX).alias("fx_rate"))
+    judged = lines.join(typical, (F.col(COUNTRY) == F.col("country")) & (F.col(DATE) == F.col("day")))
+    off = F.abs(F.col("fx_rate") - F.col("typical_rate"))
+    return judged.where((off > 6 * F.col("spread")) & (off > 0.02 * F.col("typical_rate"))).select(ORDER, COUNTRY, DATE, "fx_rate", "typical_rate", "spread")

@@ -1,9 +1,8 @@
 """Merging a newly arrived feed batch into stored orders and customer model,
 giving the same rows a full rebuild would.
 
-Orders and the customer model are stored in hash buckets of their key
-(:class:`voucherflow.sources.BucketedTable`), so a merge rewrites only the
-buckets holding affected keys.
+A merge joins the stored table with the affected keys and writes the result as
+a new version, so readers of the old one are never disturbed.
 
 A batch can change rows it does not contain: a late row can supply the
 latest country for a customer's earlier lines, and a historical copy keeps
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from voucherflow.operators import cleaning, customers
 from voucherflow.schema import COUNTRY, HISTORICAL, ORDER, ORDERS_COLUMNS, RECENT, USER
-from voucherflow.sources import BucketedTable, TableStore, ensure_checkpoint_dir, union_sources
+from voucherflow.sources import TableStore, ensure_checkpoint_dir, union_sources
 
 STANDARDISED_HISTORY = "incremental.standardised_batches"
 ORDERS = "incremental.orders"
@@ -36,12 +35,14 @@ def _null_safe_keys(df: DataFrame, key: str, other: DataFrame, how: str) -> Data
     return df.join(other, df[key].eqNullSafe(other[f"_{key}"]), how)
 
 
-def orders_table(store: TableStore) -> BucketedTable:
-    return BucketedTable(store.spark, store.path(ORDERS), ORDER)
-
-
-def customers_table(store: TableStore) -> BucketedTable:
-    return BucketedTable(store.spark, store.path(MASTER_CUSTOMER), USER)
+def replace_rows(store: TableStore, name: str, rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Write a new version of a table in which ``rows`` take the place of all rows
+    whose key is in ``keys`` (column ``_<key>``, NULL allowed). The version before
+    stays for its readers; earlier ones of the same store object are removed."""
+    kept = _null_safe_keys(store.read(name), key, keys, "left_anti")
+    merged = store.write(kept.unionByName(rows), name)
+    store.drop_replaced(name, keep=2)
+    return merged
 
 
 def store_batch(store: TableStore, batch_std: DataFrame, batch_id: str, first: bool = False) -> DataFrame:
@@ -79,7 +80,7 @@ def initial_load(store: TableStore, feeds: dict[str, DataFrame], city_country: D
     std = cleaning.standardised_orders(cleaning.typed_orders(union_sources(feeds)))
     history = store_batch(store, std, batch_id, first=True).drop(BATCH)
     orders = cleaning.publish_orders(cleaning.deduped_orders(cleaning.clean_orders(history, city_country)))
-    return orders_table(store).replace(orders)
+    return store.write(orders, ORDERS)
 
 
 def merge_batch(
@@ -100,7 +101,7 @@ def merge_batch(
     refreshed = cleaning.publish_orders(
         cleaning.deduped_orders(cleaning.clean_orders(rows, city_country, history=user_history))
     )
-    return orders_table(store).upsert(refreshed.select(*ORDERS_COLUMNS), keys), keys
+    return replace_rows(store, ORDERS, refreshed.select(*ORDERS_COLUMNS), keys, ORDER), keys
 
 
 def refresh_customers(
@@ -108,7 +109,7 @@ def refresh_customers(
 ) -> DataFrame:
     """Recompute customer rows only for customers whose lines changed.
 
-    ``old_orders`` must be a snapshot taken before the merge.
+    ``old_orders`` is the version from before the merge.
     """
     before = _null_safe_keys(old_orders, ORDER, keys, "left_semi").select(USER)
     after = _null_safe_keys(new_orders, ORDER, keys, "left_semi").select(USER)
@@ -117,7 +118,7 @@ def refresh_customers(
     ).checkpoint(eager=True)
     lines = new_orders.join(touched, F.col(USER) == F.col("_tu"), "left_semi")
     recomputed = customers.master_customer(lines, as_of)
-    return customers_table(store).upsert(recomputed, touched.select(F.col("_tu").alias(f"_{USER}")))
+    return replace_rows(store, MASTER_CUSTOMER, recomputed, touched.select(F.col("_tu").alias(f"_{USER}")), USER)
 
 
 def orders_incremental_upsert(
@@ -136,7 +137,6 @@ def master_customer_incremental(
     the recent feed touches."""
     ensure_checkpoint_dir(spark)
     first = initial_load(store, {HISTORICAL: historical}, city_country, "historical")
-    customers_table(store).replace(customers.master_customer(first, as_of))
-    before = orders_table(store).read().checkpoint(eager=True)
+    store.write(customers.master_customer(first, as_of), MASTER_CUSTOMER)
     orders, keys = merge_batch(store, {RECENT: recent}, city_country, "recent")
-    return refresh_customers(store, before, orders, keys, as_of)
+    return refresh_customers(store, first, orders, keys, as_of)

@@ -9,9 +9,26 @@ Catalyst sees the whole chain; jobs that publish tables live in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from voucherflow.operators import audits, catalog, cleaning, customers, lifecycle, movement, quality, reports, revaluation, revenue, rules
-from voucherflow.plans import incremental, refresh
+from pyspark.sql import functions as F
+
+from voucherflow.operators import (
+    activity,
+    audits,
+    catalog,
+    cleaning,
+    customers,
+    forecast,
+    identity,
+    lifecycle,
+    locations,
+    movement,
+    quality,
+    reports,
+    revaluation,
+    revenue,
+    rules,
+)
+from voucherflow.plans import erasure, incremental, refresh
 from voucherflow.plans.inputs import Inputs
 from voucherflow.streaming import feeds as streams
 from voucherflow.schema import FEED_COLUMNS, HISTORICAL, RECENT
@@ -237,6 +254,64 @@ def segment_migration(
     return reports.segment_migration(Inputs(spark, data_dir).stored("orders"), earlier_as_of, later_as_of)
 
 
+# ---------------------------------------------------------------- customers over time
+
+
+def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each ordering customer id to a person, store the map, and store how far
+    merging ids corrects the customer count."""
+    inputs, store = Inputs(spark, data_dir), refresh.default_store(spark)
+    persons = identity.persons(spark, inputs.orders(), inputs.table("customer_contacts"))
+    persons = store.write(persons, "analytics.customer_persons")
+    store.write(identity.count_correction(persons), "analytics.customer_count_correction")
+    return persons
+
+
+def customer_return_forecast(spark: SparkSession, data_dir: str, past: str = "2024-03-01", now: str = DEFAULT_AS_OF) -> DataFrame:
+    """Chance of another order within a year, at a past date and now. The errors of
+    the past forecast are stored beside it."""
+    orders, store = Inputs(spark, data_dir).stored("orders"), refresh.default_store(spark)
+    scores = [forecast.return_forecast(orders, as_of) for as_of in (past, now)]
+    scores = store.write(scores[0].unionByName(scores[1]), "analytics.customer_return_forecast")
+    errors = forecast.forecast_errors(spark, orders, scores.where(F.col("as_of") == past), past)
+    store.write(errors, "analytics.customer_return_forecast_errors")
+    return scores
+
+
+def customer_erasure(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, state_dir: str | None = None) -> DataFrame:
+    """Build all tables in a store of this job's own, then erase the customers who
+    asked for it from every one of them. Returns the orders that stay."""
+    inputs = Inputs(spark, data_dir)
+    store = TableStore(spark, state_dir or new_run_dir(spark, "customer_erasure"), catalog=False)
+    refresh.master_customer_refresh(store, refresh.staging_refresh(spark, inputs, store), as_of)
+    erasure.erase_customers(store, inputs.table("erasure_requests"), as_of)
+    return store.read(refresh.ORDERS)
+
+
+def city_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt cities of the orders with the lookup city they probably mean."""
+    inputs = Inputs(spark, data_dir)
+    return locations.city_spelling_repair(inputs.orders(), cleaning.country_from_city(inputs.city_country()))
+
+
+def customer_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each customer lived and when, stored as a table of its own."""
+    history = locations.location_history(Inputs(spark, data_dir).stored("orders"))
+    return refresh.default_store(spark).write(history, "analytics.customer_location_history")
+
+
+def rolling_active_customers(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """Customers active within ``days``, from daily summaries that are stored and
+    serve windows of other lengths too."""
+    daily = activity.daily_customers(Inputs(spark, data_dir).orders())
+    return activity.rolling_customers(refresh.default_store(spark).write(daily, "analytics.daily_customers"), days)
+
+
+def fx_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines whose rate is far from their country's rates in the weeks around."""
+    return revaluation.fx_rate_outliers(Inputs(spark, data_dir).stored("orders"))
+
+
 # ---------------------------------------------------------------- profiles and audits
 
 
@@ -418,7 +493,7 @@ def full_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
 
 def _incremental_store(spark: SparkSession, state_dir: str | None) -> TableStore:
     """The caller's store, or one of its own for a single run."""
-    return TableStore(spark, state_dir or new_run_dir(spark, "incremental"))
+    return TableStore(spark, state_dir or new_run_dir(spark, "incremental"), catalog=False)
 
 
 def orders_incremental_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -475,8 +550,8 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str, state_dir: str | None
     """Stream the recent feed into orders built from the historical feed."""
     inputs = Inputs(spark, data_dir)
     paths = _stream_paths(spark, "feed_stream_ingest", state_dir)
-    store = TableStore(spark, f"{paths.root}/tables")
+    store = TableStore(spark, f"{paths.root}/tables", catalog=False)
     streams.start_orders_ingest(
         spark, _feed_files(inputs, "feed_recent"), store, inputs.historical(), inputs.city_country(), paths
     )
-    return incremental.orders_table(store).read()
+    return store.read(incremental.ORDERS)

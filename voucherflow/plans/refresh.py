@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherflow.operators import catalog, cleaning, customers, quality
+from voucherflow.plans import erasure
 from voucherflow.plans.inputs import Inputs
 from voucherflow.plans.views import monthly_view_sql, trailing_view_sql
 from voucherflow.schema import MASTER_CUSTOMER_COLUMNS, ORDERS_COLUMNS
@@ -74,7 +75,7 @@ def build_layer(store: TableStore, layer: str, city_country: DataFrame, inputs:
     if layer == RAW_UNION:
         if inputs is None:
             raise ValueError("the raw union is built from the feeds")
-        return store.write(inputs.raw(), RAW_UNION)
+        return store.write(erasure.without_erased(store, inputs.raw()), RAW_UNION)
     if layer == TYPED:
         return store.write(cleaning.typed_orders(store.read(RAW_UNION)), TYPED)
     if layer == STANDARDISED:

@@ -3,7 +3,6 @@
 from voucherflow.sources.feeds import FeedSchemaError, raw_union, read_feed, union_sources
 from voucherflow.sources.lookups import read_city_country, read_column_notes
 from voucherflow.sources.tables import (
-    BucketedTable,
     TableStore,
     drop_finished_shuffles,
     ensure_checkpoint_dir,
@@ -17,7 +16,6 @@ from voucherflow.sources.tables import (
 )
 
 __all__ = [
-    "BucketedTable",
     "FeedSchemaError",
     "TableStore",
     "drop_finished_shuffles",

@@ -2,17 +2,17 @@
 
 Every write makes a new folder, and readers use the newest one that is
 complete. So a stopped write leaves the table as it was, and jobs that write
-the same table at the same time don't touch each other's files. Old versions
-stay until the owner of the storage removes them.
+the same table at the same time don't touch each other's files. A job can drop
+versions that it has written and replaced itself; others stay until the owner of
+the storage removes them.
 
 Tables are also registered in Spark's catalog, so that SQL readers, views and
-comments work.
+comments work, unless a store is a job's own.
 """
 
 from __future__ import annotations
 
 import itertools
-import json
 import os
 import re
 import time
@@ -22,8 +22,6 @@ from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def resolve_work_dir(spark: SparkSession, setting: str = "spark.sql.warehouse.dir") -> str:
@@ -157,10 +155,12 @@ class TableStore:
     reads return what the run itself wrote, whatever others write meanwhile.
     """
 
-    def __init__(self, spark: SparkSession, root: str, run: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, run: str | None = None, catalog: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         self.run = run or uuid.uuid4().hex
+        self.catalog = catalog
+        self.written: dict[str, list[str]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
@@ -176,9 +176,23 @@ class TableStore:
         """Replace table ``name`` with ``df`` and return a reader of the stored rows."""
         location = f"{self.path(name)}/{new_version(self.run)}"
         df.write.parquet(location)
-        self._register(name, location)
+        self.written.setdefault(name, []).append(location)
+        if self.catalog:
+            self._register(name, location)
         return self.spark.read.parquet(location)
 
+    def drop_replaced(self, name: str, keep: int = 1) -> list[str]:
+        """Remove the versions of a table that this object has written, but for the
+        newest ``keep``. Returns the folders of older versions that it hasn't written,
+        which are for the storage's owner to remove."""
+        written = self.written.get(name, [])
+        newest = f"{self.path(name)}/{complete_versions(self.spark, self.path(name))[-1]}"
+        for location in written[:-keep]:
+            remove_folder(self.spark, location)
+        self.written[name] = written[-keep:]
+        stored = [f"{self.path(name)}/{v}" for v in folders(self.spark, self.path(name))]
+        return [location for location in stored if location not in self.written[name] and location < newest]
+
     def read(self, name: str) -> DataFrame:
         """This run's version of a table, else the newest one."""
         versions = complete_versions(self.spark, self.path(name))
@@ -211,77 +225,3 @@ class TableStore:
                 if attempt == 4 or not re.search("ALREADY_EXISTS|NOT_FOUND", error.getCondition() or ""):
                     raise
         raise RuntimeError(f"{name} could not be registered: other jobs keep changing its columns")
-
-
-BUCKET = "_bucket"
-
-
-class BucketedTable:
-    """A table split into hash buckets of one key column.
-
-    An update names the keys it replaces; only the buckets holding those keys
-    are read and written anew, so the cost of a merge follows the size of the
-    batch, not of the table. New buckets go to a new folder, and a small commit
-    table then says which folder holds each bucket. Until it is complete,
-    readers see the table as it was, so a stopped update can simply be repeated.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
-        self.spark = spark
-        self.path = path
-        self.key = key
-        stored = self._state()
-        # The number of buckets is fixed when the table is first written.
-        self.buckets = stored["buckets"] if stored else buckets
-
-    def bucket_of(self, column: str) -> "F.Column":
-        return F.pmod(F.xxhash64(F.col(column)), F.lit(self.buckets)).cast("int")
-
-    def exists(self) -> bool:
-        return self._state() is not None
-
-    def _state(self) -> dict | None:
-        """The last commit: its number, the schema, and the folder of each bucket."""
-        commits = complete_versions(self.spark, f"{self.path}/commits")
-        return self.spark.read.parquet(f"{self.path}/commits/{commits[-1]}").first().asDict() if commits else None
-
-    def _rows(self, state: dict, buckets: list[int] | None = None) -> DataFrame:
-        places = [f"{self.path}/data/{v}/{BUCKET}={b}" for b, v in state["places"].items() if buckets is None or b in buckets]
-        schema = StructType.fromJson(json.loads(state["schema"]))
-        return self.spark.read.schema(schema).parquet(*places) if places else self.spark.createDataFrame([], schema)
-
-    def _commit(self, df: DataFrame, before: dict | None, touched: list[int] | None) -> DataFrame:
-        """Write the rows of the touched buckets (all if None), then commit them."""
-        version = new_version("data")
-        df.withColumn(BUCKET, self.bucket_of(self.key)).write.partitionBy(BUCKET).parquet(f"{self.path}/data/{version}")
-        written = {int(f.split("=")[1]): version for f in folders(self.spark, f"{self.path}/data/{version}") if "=" in f}
-        kept = {b: v for b, v in before["places"].items() if b not in touched} if before and touched is not None else {}
-        number = before["number"] + 1 if before else 0
-        state = [(number, self.buckets, df.schema.json(), kept | written)]
-        commit = self.spark.createDataFrame(state, "number long, buckets int, schema string, places map<int,string>")
-        # Fails if another update has taken this number, instead of undoing it.
-        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/commits/{number:012d}")
-        return self.read()
-
-    def read(self) -> DataFrame:
-        state = self._state()
-        if state is None:
-            raise FileNotFoundError(f"no complete table under {self.path}")
-        return self._rows(state)
-
-    def replace(self, df: DataFrame) -> DataFrame:
-        """Replace the whole table."""
-        return self._commit(df, self._state(), None)
-
-    def upsert(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """Replace every row whose key is in ``keys`` (column ``_<key>``,
-        NULL allowed) by ``rows``; keys without new rows are deleted."""
-        key_col = f"_{self.key}"
-        # Bucket ids are bounded by the bucket count.
-        touched = [r[0] for r in keys.select(self.bucket_of(key_col).alias(BUCKET)).distinct().collect()]
-        state = self._state()
-        if not touched:
-            return self._rows(state)
-        old = self._rows(state, touched)
-        kept = old.join(keys, old[self.key].eqNullSafe(keys[key_col]), "left_anti")
-        return self._commit(kept.unionByName(rows), state, touched)

@@ -162,7 +162,8 @@ def start_feed_quality(spark: SparkSession, sources: dict[str, str], paths: Stre
 
 
 def feed_quality_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.output("feed_quality"))
+    counts = ["rows", "bad_date", "null_amount", "unknown_platform", "null_user", "null_country"]
+    return _read_output(spark, paths.output("feed_quality"), ", ".join([f"{SOURCE} string", *(f"{c} long" for c in counts)]))
 
 
 def start_orders_ingest(
@@ -182,7 +183,7 @@ def start_orders_ingest(
     that batch's stored rows, so nothing is doubled.
     """
     ensure_checkpoint_dir(spark)
-    if not incremental.orders_table(store).exists():
+    if not store.exists(incremental.ORDERS):
         incremental.initial_load(store, {"historical": historical}, city_country, "historical")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
