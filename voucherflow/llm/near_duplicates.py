@@ -28,7 +28,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -193,10 +193,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
         copies = store(slim.join(groups, "digest").where("doc_id <> first").select("doc_id", "first"))
 
         described = store(describe(texts.join(copies.hint("merge"), "doc_id", "left_anti")))
-        group = Window.partitionBy("signature")
+        # Smallest and largest id of each signature, combined before the shuffle and
+        # joined back, so that no task holds all members of a common one.
         members = described.where("doc_id IS NOT NULL").select("doc_id", F.explode("signatures").alias("signature"))
-        members = members.withColumns({"least": F.min("doc_id").over(group), "most": F.max("doc_id").over(group)})
-        members = store(members.where("least < most").drop("most"))
+        ends = members.groupBy("signature").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+        ends = store(ends.where("least < most").drop("most"))
+        members = store(members.join(ends, "signature").select("signature", "doc_id", "least"))
         facts = described.select("doc_id", "n", "sketch")
         of_b = facts.toDF("b", "m", "other")
 
