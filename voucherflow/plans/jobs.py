@@ -15,6 +15,7 @@ from voucherflow.operators import (
     activity,
     audits,
     catalog,
+    change_drivers,
     cleaning,
     customers,
     forecast,
@@ -307,6 +308,20 @@ def rolling_active_customers(spark: SparkSession, data_dir: str, days: int = 28)
     return activity.rolling_customers(refresh.default_store(spark).write(daily, "analytics.daily_customers"), days)
 
 
+def revenue_change_drivers(
+    spark: SparkSession,
+    data_dir: str,
+    before: tuple[str, str] = ("2023-03-01", "2024-02-29"),
+    after: tuple[str, str] = ("2024-03-01", "2025-02-28"),
+) -> DataFrame:
+    """Segments that explain why dollar bookings changed from one year to the next."""
+    inputs = Inputs(spark, data_dir)
+    orders = inputs.stored("orders")
+    valued = revaluation.fx_revaluation(orders, inputs.table("country_currency"), inputs.table("fx_reference"))
+    cells = materialize(spark, change_drivers.revenue_cells(orders, valued, before, after), "revenue_change_drivers")
+    return change_drivers.change_drivers(spark, cells)
+
+
 def fx_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines whose rate is far from their country's rates in the weeks around."""
     return revaluation.fx_rate_outliers(Inputs(spark, data_dir).stored("orders"))
