@@ -11,7 +11,7 @@ the rows is combined map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voucherflow.functions import is_non_refunded, is_refunded, month_start, round_to, to_usd
@@ -179,6 +179,41 @@ def customer_segments(orders: DataFrame, as_of=None) -> DataFrame:
     return activity.select(USER, *[c.alias(n) for n, c in seg.items()])
 
 
+def segment_history(orders: DataFrame, until) -> DataFrame:
+    """Every customer's lifecycle segment on each day up to ``until``, as runs of
+    days with the same segment.
+
+    A day's segment is what :func:`customer_segments` gives with that run date and
+    the lines dated before it. It can only change 90 days after the first order,
+    when more than 365 idle days have passed, and with the next order after those.
+    So one pass over a customer's ordering days finds the times without such a
+    break, and each of them gives at most three runs.
+    """
+    end = as_of_column(until)
+    days = orders.where(F.col(USER).isNotNull() & (F.col(DATE) < end)).select(USER, F.col(DATE).alias("day")).distinct()
+    own = Window.partitionBy(USER)
+    in_order = own.orderBy("day")
+    days = days.select(USER, "day", F.lag("day").over(in_order).alias("before"), F.max("day").over(own).alias("last_day"))
+    returns = days.where(F.col("before").isNull() | (F.datediff("day", "before") > CHURN_DAYS))
+    times = returns.select(
+        USER,
+        F.col("before").isNull().alias("is_first"),
+        F.col("day").alias("first"),
+        F.coalesce(F.lead("before").over(in_order), "last_day").alias("last"),
+        F.coalesce(F.lead("day").over(in_order), end).alias("next"),
+    )
+    run = lambda segment, start, stop: F.struct(
+        start.alias("valid_from"), F.least(stop, end).alias("valid_to"), F.lit(segment).alias("customer_segment")
+    )
+    lost = F.date_add("last", CHURN_DAYS)
+    settled = F.date_add("first", NEW_CUSTOMER_DAYS)
+    churned = run("churned", F.date_add(lost, 1), F.col("next"))
+    newcomer = F.array(run("new", F.date_add("first", 1), settled), run("regular", F.date_add(settled, 1), lost), churned)
+    returned = F.array(run("reactivated", F.date_add("first", 1), lost), churned)
+    runs = times.select(USER, F.inline(F.when(F.col("is_first"), newcomer).otherwise(returned)))
+    return runs.where(F.col("valid_from") <= F.col("valid_to"))
+
+
 def master_customer(orders: DataFrame, as_of=None, gap_days: int = REACTIVATION_GAP_DAYS) -> DataFrame:
     """One row per known customer with identity, lifecycle, activity, money
     and retention columns; money rounded to 2 places, rates to 4.

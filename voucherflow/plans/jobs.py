@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from voucherflow.operators import (
     activity,
+    anomalies,
     audits,
     catalog,
     change_drivers,
@@ -20,11 +21,13 @@ from voucherflow.operators import (
     customers,
     forecast,
     identity,
+    journeys,
     lifecycle,
     locations,
     movement,
     quality,
     reports,
+    restatement,
     revaluation,
     revenue,
     rules,
@@ -33,7 +36,7 @@ from voucherflow.plans import erasure, incremental, refresh
 from voucherflow.plans.inputs import Inputs
 from voucherflow.streaming import feeds as streams
 from voucherflow.schema import FEED_COLUMNS, HISTORICAL, RECENT
-from voucherflow.sources import TableStore, materialize, new_run_dir
+from voucherflow.sources import TableStore, materialize, new_run_dir, union_sources
 
 # Run date of the customer model for the delivered feeds, which end in
 # February 2025.
@@ -327,6 +330,40 @@ def fx_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return revaluation.fx_rate_outliers(Inputs(spark, data_dir).stored("orders"))
 
 
+def customer_segment_history(spark: SparkSession, data_dir: str, until: str = DEFAULT_AS_OF) -> DataFrame:
+    """Each customer's lifecycle segment on every day, stored as a table of its own."""
+    history = customers.segment_history(Inputs(spark, data_dir).orders(), until)
+    return refresh.default_store(spark).write(history, "analytics.customer_segment_history")
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Sequences of channels, promotions and refunds that many customers share."""
+    events = materialize(spark, journeys.customer_events(Inputs(spark, data_dir).orders()), "customer_events")
+    return journeys.purchase_sequences(events, as_of)
+
+
+def metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a country's orders, customers or bookings leave their usual range."""
+    return anomalies.metric_anomalies(materialize(spark, anomalies.daily_metrics(Inputs(spark, data_dir).orders()), "daily_metrics"))
+
+
+def bookings_restatement(
+    spark: SparkSession, data_dir: str, reported_before: str = "2023-07-01", state_dir: str | None = None
+) -> DataFrame:
+    """How the recent feed changes the months reported from the historical feed.
+
+    The reported lines are stored once. Later calls with the same ``state_dir``
+    compare with those, whatever has become of the feeds since.
+    """
+    inputs, reported = Inputs(spark, data_dir), "reported_lines"
+    store = TableStore(spark, state_dir or new_run_dir(spark, "bookings_restatement"), catalog=False)
+    if not store.exists(reported):
+        orders = cleaning.orders_from_raw(union_sources({HISTORICAL: inputs.historical()}), inputs.city_country())
+        store.write(restatement.reported_lines(orders, reported_before), reported)
+    restated = restatement.reported_lines(inputs.orders(), reported_before)
+    return restatement.bookings_restatement(store.read(reported), restated)
+
+
 # ---------------------------------------------------------------- profiles and audits
 
 
@@ -561,6 +598,13 @@ def stream_feed_quality(spark: SparkSession, data_dir: str, state_dir: str | Non
     return streams.feed_quality_result(spark, paths)
 
 
+def stream_refund_alerts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the recent feed until drained; return weeks with far too many refunds."""
+    paths = _stream_paths(spark, "stream_refund_alerts", state_dir)
+    streams.start_refund_counts(spark, _feed_files(Inputs(spark, data_dir), "feed_recent"), paths)
+    return streams.refund_alerts_result(spark, paths)
+
+
 def feed_stream_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the recent feed into orders built from the historical feed."""
     inputs = Inputs(spark, data_dir)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherflow.functions import month_start, to_usd, trim_ws
-from voucherflow.operators import cleaning
+from voucherflow.operators import anomalies, cleaning
 from voucherflow.plans import incremental
 from voucherflow.schema import AMOUNT_COLUMNS, COUNTRY, DATE, FEED_SCHEMA, GROSS, ORDER, RECENT, SOURCE, USER
 from voucherflow.sources import TableStore, ensure_checkpoint_dir, folders
@@ -166,6 +166,27 @@ def feed_quality_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return _read_output(spark, paths.output("feed_quality"), ", ".join([f"{SOURCE} string", *(f"{c} long" for c in counts)]))
 
 
+def start_refund_counts(spark: SparkSession, source: str, paths: StreamPaths, once: bool = True) -> None:
+    """Count lines and refunds per country and day of a feed.
+
+    Each micro-batch stores its own counts, so the stream keeps no state, and a row
+    counts on its day however late it arrives.
+    """
+    rows = read_feed_stream(spark, source).withColumn(SOURCE, F.lit(RECENT))
+    rows = cleaning.standardised_orders(cleaning.typed_orders(rows))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(anomalies.daily_refunds(batch), paths.output("daily_refunds"), batch_id)
+
+    _run(rows.writeStream.foreachBatch(count), paths.checkpoint("daily_refunds"), once)
+
+
+def refund_alerts_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Alerts by all counts stored so far, one per country and week."""
+    counts = f"{COUNTRY} string, {DATE} date, lines long, refunds long"
+    return anomalies.refund_alerts(_read_output(spark, paths.output("daily_refunds"), counts))
+
+
 def start_orders_ingest(
     spark: SparkSession,
     source: str,
