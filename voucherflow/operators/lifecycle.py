@@ -60,9 +60,11 @@ def with_order_gaps(
     and neither does the first dated row after them.
     """
     days = daily_gaps(rows, key, date, order)
-    joined = rows.join(
-        days, F.col(key).eqNullSafe(F.col("_gk")) & F.col(date).eqNullSafe(F.col("_gd")), "inner"
-    )
+    # The last key equals the day for dated rows. Undated ones match nothing, and
+    # it spreads them over the shuffle by order id.
+    spread = F.coalesce(F.unix_date(date), F.hash(order)) == F.unix_date("_gd")
+    same_day = F.col(key).eqNullSafe(F.col("_gk")) & (F.col(date) == F.col("_gd")) & spread
+    joined = rows.join(days, same_day, "left")
     first_of_day = F.col(order).eqNullSafe(F.col("_first_order"))
     prev = F.when(first_of_day, F.col("_prev_day")).otherwise(F.col(date))
     return (

@@ -143,14 +143,20 @@ def scorecard(
 ) -> DataFrame:
     """Nineteen (check_name, violations, status) rows sorted by name.
 
-    A check passes at zero violations; a failure is a row, never an error.
+    A check passes at zero violations; a failure is a row, never an error. The
+    cleaned layer keeps every line and the columns that the layers before it are
+    judged by, so it can stand in for them. It is then read once for all of these.
     """
     s = STRUCTURAL_CHECKS
+    by_line = [
+        (raw, F.count_if(F.col(SOURCE).isNull()).alias(s[0])),
+        (typed, F.count_if(_any_null(AMOUNT_COLUMNS)).alias(s[1])),
+        (standardised, F.count_if(F.col("platform_unknown")).alias(s[2])),
+        (clean, F.count_if(F.col("country_was_null") & F.col(COUNTRY).isNull()).alias(s[3])),
+    ]
     parts = [
-        raw.agg(F.count_if(F.col(SOURCE).isNull()).alias(s[0])),
-        typed.agg(F.count_if(_any_null(AMOUNT_COLUMNS)).alias(s[1])),
-        standardised.agg(F.count_if(F.col("platform_unknown")).alias(s[2])),
-        clean.agg(F.count_if(F.col("country_was_null") & F.col(COUNTRY).isNull()).alias(s[3])),
+        *[layer.agg(count) for layer, count in by_line if layer is not clean],
+        clean.agg(*[count for layer, count in by_line if layer is clean]),
         deduped.agg((F.count(F.lit(1)) - F.count_distinct(ORDER)).alias(s[4])),
         orders.agg(
             F.count_if(F.col(PLATFORM).isNull()).alias(s[5]),
