@@ -73,20 +73,21 @@ def standardised_orders(typed: DataFrame) -> DataFrame:
     return typed.selectExpr(*[f"{rules[c]} AS `{c}`" if c in rules else f"`{c}`" for c in STANDARDISED_COLUMNS])
 
 
-def country_backfill_by_user(standardised: DataFrame) -> DataFrame:
-    """Each user's latest known country over their whole history.
+def latest_countries(standardised: DataFrame) -> DataFrame:
+    """Each user's latest line with a country, as a struct of date, order id and
+    country, whose order says which of two lines is later.
 
-    Latest is by date, then order id, then the country itself, with NULL dates
-    and ids counting earliest. An empty country is a value. Users without any
-    country and the NULL user are absent. This is a partial aggregate, so a
+    NULL dates and ids count earliest. An empty country is a value. Users without
+    any country and the NULL user are absent. This is a partial aggregate, so a
     user holding a large share of the rows is combined map-side.
     """
     latest = F.max(F.struct(F.col(DATE), F.col(ORDER), F.col(COUNTRY)))
-    return (
-        standardised.where(F.col(USER).isNotNull() & F.col(COUNTRY).isNotNull())
-        .groupBy(USER)
-        .agg(latest[COUNTRY].alias(COUNTRY))
-    )
+    return standardised.where(F.col(USER).isNotNull() & F.col(COUNTRY).isNotNull()).groupBy(USER).agg(latest.alias("latest"))
+
+
+def country_backfill_by_user(standardised: DataFrame) -> DataFrame:
+    """Each user's latest known country over their whole history."""
+    return latest_countries(standardised).select(USER, f"latest.{COUNTRY}")
 
 
 def country_from_city(city_country: DataFrame) -> DataFrame:
@@ -103,18 +104,17 @@ def country_from_city(city_country: DataFrame) -> DataFrame:
 
 
 def clean_orders(
-    standardised: DataFrame, city_country: DataFrame, history: DataFrame | None = None
+    standardised: DataFrame, city_country: DataFrame, countries: DataFrame | None = None
 ) -> DataFrame:
     """Fill missing countries from the user's history, then from the city lookup.
 
     ``country_was_null`` records whether the standardised country was NULL.
-    ``history`` is the full set of standardised rows the user backfill looks
-    at; it defaults to the rows being cleaned, and an incremental merge
-    passes all stored rows while cleaning only the affected ones. Only rows
-    with a NULL country take part in the joins; the rest pass through
-    untouched, so the shuffle carries just the rows being filled.
+    ``countries`` has each user's country; it defaults to that of the rows being
+    cleaned, and an incremental merge, which cleans only some rows, passes what it
+    knows from all. Only rows with a NULL country take part in the joins; the rest
+    pass through untouched, so the shuffle carries just the rows being filled.
     """
-    backfill = country_backfill_by_user(standardised if history is None else history).select(
+    backfill = (country_backfill_by_user(standardised) if countries is None else countries).select(
         F.col(USER).alias("_bf_user"), F.col(COUNTRY).alias("_bf_country")
     )
     cities = broadcast_if_small(
@@ -189,6 +189,7 @@ __all__ = [
     "country_backfill_by_user",
     "country_from_city",
     "deduped_orders",
+    "latest_countries",
     "orders_from_raw",
     "publish_orders",
     "quality_log",

@@ -12,8 +12,13 @@ affect, re-cleans and re-deduplicates only those, and swaps them into the
 table. The customer model is then recomputed only for customers whose
 lines changed.
 
+Each customer's latest line with a country is kept as a table of its own, so the
+history is read for the affected order ids only, and for lines without a country,
+which have their own partitions.
+
 Applying the same batch twice changes nothing: standardised rows are stored
-per batch id and replaced, not appended, on a repeat.
+per batch id and replaced, not appended, on a repeat, and the latest of the same
+lines stays the same.
 """
 
 from __future__ import annotations
@@ -26,9 +31,11 @@ from voucherflow.schema import COUNTRY, HISTORICAL, ORDER, ORDERS_COLUMNS, RECEN
 from voucherflow.sources import TableStore, ensure_checkpoint_dir, union_sources
 
 STANDARDISED_HISTORY = "incremental.standardised_batches"
+COUNTRIES = "incremental.latest_countries"
 ORDERS = "incremental.orders"
 MASTER_CUSTOMER = "incremental.master_customer"
 BATCH = "batch_id"
+NO_COUNTRY = "has_no_country"
 
 
 def _null_safe_keys(df: DataFrame, key: str, other: DataFrame, how: str) -> DataFrame:
@@ -45,30 +52,43 @@ def replace_rows(store: TableStore, name: str, rows: DataFrame, keys: DataFrame,
     return merged
 
 
-def store_batch(store: TableStore, batch_std: DataFrame, batch_id: str, first: bool = False) -> DataFrame:
-    """Store a batch's standardised rows in their own partition and return
-    every stored row. Writing the same batch id again replaces its
-    partition, so a repeat adds nothing; the first batch replaces the whole
-    history."""
+def store_batch(
+    store: TableStore, feeds: dict[str, DataFrame], batch_id: str, first: bool = False
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Store a batch's standardised rows in their own partitions, and bring the
+    customers' latest countries up to date.
+
+    Returns every stored row, those of the batch, and each customer's country.
+    Writing the same batch id again replaces its partitions, so a repeat adds
+    nothing; the first batch replaces the whole history.
+    """
     path = store.path(STANDARDISED_HISTORY)
+    standardised = cleaning.standardised_orders(cleaning.typed_orders(union_sources(feeds)))
     (
-        batch_std.withColumn(BATCH, F.lit(batch_id))
+        standardised.withColumns({BATCH: F.lit(batch_id), NO_COUNTRY: F.col(COUNTRY).isNull().cast("int")})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if first else "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(BATCH, NO_COUNTRY)
         .parquet(path)
     )
-    return store.spark.read.parquet(path)
+    history = store.spark.read.parquet(path)
+    batch = history.where(F.col(BATCH) == batch_id)
+    latest = cleaning.latest_countries(batch)
+    if not first:
+        latest = store.read(COUNTRIES).unionByName(latest).groupBy(USER).agg(F.max("latest").alias("latest"))
+    countries = store.write(latest, COUNTRIES).select(USER, f"latest.{COUNTRY}")
+    store.drop_replaced(COUNTRIES)
+    return history, batch, countries
 
 
-def affected_orders(history: DataFrame, batch_std: DataFrame) -> DataFrame:
+def affected_orders(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Order ids (NULL included) whose published row the batch can change:
     its own ids, and ids of lines with a missing country belonging to a
     customer the batch mentions."""
-    own = batch_std.select(F.col(ORDER).alias(f"_{ORDER}"))
-    users = batch_std.where(F.col(USER).isNotNull()).select(F.col(USER).alias("_u")).distinct()
+    own = batch.select(F.col(ORDER).alias(f"_{ORDER}"))
+    users = batch.where(F.col(USER).isNotNull()).select(F.col(USER).alias("_u")).distinct()
     backfilled = (
-        history.where(F.col(COUNTRY).isNull())
+        history.where(F.col(NO_COUNTRY) == 1)
         .join(users, F.col(USER) == F.col("_u"), "left_semi")
         .select(F.col(ORDER).alias(f"_{ORDER}"))
     )
@@ -77,10 +97,9 @@ def affected_orders(history: DataFrame, batch_std: DataFrame) -> DataFrame:
 
 def initial_load(store: TableStore, feeds: dict[str, DataFrame], city_country: DataFrame, batch_id: str) -> DataFrame:
     """Start an incremental store from a first set of feeds."""
-    std = cleaning.standardised_orders(cleaning.typed_orders(union_sources(feeds)))
-    history = store_batch(store, std, batch_id, first=True).drop(BATCH)
-    orders = cleaning.publish_orders(cleaning.deduped_orders(cleaning.clean_orders(history, city_country)))
-    return store.write(orders, ORDERS)
+    history, _, countries = store_batch(store, feeds, batch_id, first=True)
+    clean = cleaning.clean_orders(history, city_country, countries)
+    return store.write(cleaning.publish_orders(cleaning.deduped_orders(clean)), ORDERS)
 
 
 def merge_batch(
@@ -89,18 +108,13 @@ def merge_batch(
     """Merge a feed batch into stored orders.
 
     Returns the new orders and the affected order ids. Only the affected ids
-    are re-cleaned; the customer backfill still sees the whole history.
+    are cleaned again.
     """
     ensure_checkpoint_dir(store.spark)
-    batch_std = cleaning.standardised_orders(cleaning.typed_orders(union_sources(feeds)))
-    history = store_batch(store, batch_std, batch_id).drop(BATCH)
-    keys = affected_orders(history, batch_std).checkpoint(eager=True)
+    history, batch, countries = store_batch(store, feeds, batch_id)
+    keys = affected_orders(history, batch).checkpoint(eager=True)
     rows = _null_safe_keys(history, ORDER, keys, "left_semi")
-    users = rows.where(F.col(USER).isNotNull()).select(F.col(USER).alias("_hu")).distinct()
-    user_history = history.join(users, F.col(USER) == F.col("_hu"), "left_semi")
-    refreshed = cleaning.publish_orders(
-        cleaning.deduped_orders(cleaning.clean_orders(rows, city_country, history=user_history))
-    )
+    refreshed = cleaning.publish_orders(cleaning.deduped_orders(cleaning.clean_orders(rows, city_country, countries)))
     return replace_rows(store, ORDERS, refreshed.select(*ORDERS_COLUMNS), keys, ORDER), keys
 
 
