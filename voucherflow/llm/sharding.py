@@ -21,7 +21,7 @@ from voucherflow.sources import materialize
 
 # Input partitions are taken together to at most PARTS parts, which bounds the matrix.
 PARTS = 256
-# Each shard is ranked in this many slices of its random order.
+# Parts and shards are each ranked in this many slices of their random order.
 SLICES = 64
 # Probability further from the mode than this many standard deviations is below 1e-30.
 REACH = 12
@@ -107,6 +107,22 @@ def communication_matrix(sizes: DataFrame, shards: int, seed: int) -> DataFrame:
     return table.where("rows > 0").select(F.explode(matrix).alias("row")).select(F.col("row.part").alias("part"), ends.alias("ends"))
 
 
+def permuted(rows: DataFrame, group: str, order: str, *key: Column) -> DataFrame:
+    """Add ``__place``, each row's place from 0 in a random order of its group.
+
+    The order goes by slice first, so no task has to rank a whole group. ``rows``
+    are read twice and should be stored; they have at most PARTS groups, or as many
+    as there are shards, so the slices' sizes are few.
+    """
+    cut = rows.withColumn("__key", F.xxhash64(*key, order)).withColumn("__slice", F.pmod("__key", F.lit(SLICES)).cast("int"))
+    earlier = Window.partitionBy(group).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = cut.groupBy(group, "__slice").agg(F.count(F.lit(1)).alias("n"))
+    slices = slices.select(group, "__slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__before"))
+    inside = Window.partitionBy(group, "__slice").orderBy("__key", order)
+    ranked = cut.withColumn("__in", F.row_number().over(inside) - 1).join(F.broadcast(slices), [group, "__slice"])
+    return ranked.withColumn("__place", F.col("__before") + F.col("__in")).drop("__key", "__slice", "__in", "__before")
+
+
 def shuffle_into_shards(spark: SparkSession, rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add ``shard`` and ``slot`` (gapless from 0 in each shard) to slim rows,
     which have no columns of these names."""
@@ -118,27 +134,14 @@ def shuffle_into_shards(spark: SparkSession, rows: DataFrame, shards: int, seed:
     )
     matrix = communication_matrix(stored.groupBy(F.col(part).alias("part")).agg(F.count(F.lit(1)).alias("n")), shards, seed)
     matrix = matrix.toDF("__of", "__ends")
-    local = Window.partitionBy(part).orderBy(F.xxhash64(F.lit(seed), F.lit("local"), order), order)
-    ranked = stored.withColumn("__rank", F.row_number().over(local) - 1)
+    local = permuted(stored, part, order, F.lit(seed), F.lit("local"))
     dealt = (
-        ranked.join(F.broadcast(matrix), ranked[part] == matrix["__of"])
-        .withColumn("shard", F.size(F.filter("__ends", lambda e: e <= F.col("__rank"))))
-        .withColumn("__key", F.xxhash64(F.lit(seed), F.lit("shard"), order))
-        .withColumn("__slice", F.pmod("__key", F.lit(SLICES)).cast("int"))
-        .drop("__of", "__ends", "__rank", part)
-    )
-    dealt = materialize(spark, dealt, "sharding")
-    # At most shards * SLICES rows.
-    earlier = Window.partitionBy("shard").orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = dealt.groupBy("shard", "__slice").agg(F.count(F.lit(1)).alias("n"))
-    slices = slices.select("shard", "__slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__before"))
-    inside = Window.partitionBy("shard", "__slice").orderBy("__key", order)
-    return (
-        dealt.withColumn("__in", F.row_number().over(inside) - 1)
-        .join(F.broadcast(slices), ["shard", "__slice"])
-        .withColumn("slot", F.col("__before") + F.col("__in"))
-        .select(*rows.columns, "shard", "slot")
+        local.join(F.broadcast(matrix), local[part] == matrix["__of"])
+        .withColumn("shard", F.size(F.filter("__ends", lambda e: e <= F.col("__place"))))
+        .drop("__of", "__ends", "__place", part)
     )
+    dealt = permuted(materialize(spark, dealt, "sharding"), "shard", order, F.lit(seed), F.lit("shard"))
+    return dealt.select(*rows.columns, "shard", F.col("__place").alias("slot"))
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
