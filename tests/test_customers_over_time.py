@@ -198,6 +198,22 @@ def test_erasing_a_customer_reveals_another_copy_of_a_line(spark, workdir):
     assert got == {("o1", None, "2024-01-04"), ("o2", "stays", "2024-01-01"), (None, "stays", "2024-05-01")}
 
 
+def test_erasure_reaches_stored_reports(spark, workdir):
+    feed(spark, [line(user=u, order=u) for u in ("gone", "near", "other")]).write.parquet(f"{workdir}/feed_historical.parquet")
+    feed(spark, []).write.parquet(f"{workdir}/feed_recent.parquet")
+    city_lookup(spark).write.parquet(f"{workdir}/city_country.parquet")
+    store = TableStore(spark, f"{workdir}/tables", catalog=False)
+    orders = refresh.staging_refresh(spark, Inputs(spark, workdir), store)
+    refresh.master_customer_refresh(store, orders, AS_OF)
+    contacts = spark.createDataFrame([("gone", "ab"), ("near", "ab"), ("zero", "ab")], "user_uuid string, contact_hash string")
+    store.write(identity.persons(spark, orders, contacts), erasure.PERSONS)
+    store.write(customers.segment_history(orders, AS_OF), erasure.SEGMENT_HISTORY)
+    assert erasure.erase_customers(store, spark.createDataFrame([("gone",)], "user_uuid string"), AS_OF) == []
+    assert {tuple(r) for r in store.read(erasure.PERSONS).collect()} == {("near", "near", 1), ("other", "other", 1)}
+    assert {r[USER] for r in store.read(erasure.SEGMENT_HISTORY).collect()} == {"near", "other"}
+    assert "gone" not in stored_texts(f"{workdir}/tables")
+
+
 def test_versions_of_other_runs_are_named_not_removed(spark, workdir):
     first, second = (TableStore(spark, workdir, catalog=False) for _ in range(2))
     rows = spark.range(3)

@@ -265,8 +265,8 @@ def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFram
     """Map each ordering customer id to a person, store the map, and store how far
     merging ids corrects the customer count."""
     inputs, store = Inputs(spark, data_dir), refresh.default_store(spark)
-    persons = identity.persons(spark, inputs.orders(), inputs.table("customer_contacts"))
-    persons = store.write(persons, "analytics.customer_persons")
+    orders = erasure.without_erased(store, inputs.orders())
+    persons = store.write(identity.persons(spark, orders, inputs.table("customer_contacts")), erasure.PERSONS)
     store.write(identity.count_correction(persons), "analytics.customer_count_correction")
     return persons
 
@@ -276,7 +276,7 @@ def customer_return_forecast(spark: SparkSession, data_dir: str, past: str = "20
     the past forecast are stored beside it."""
     orders, store = Inputs(spark, data_dir).stored("orders"), refresh.default_store(spark)
     scores = [forecast.return_forecast(orders, as_of) for as_of in (past, now)]
-    scores = store.write(scores[0].unionByName(scores[1]), "analytics.customer_return_forecast")
+    scores = store.write(erasure.without_erased(store, scores[0].unionByName(scores[1])), erasure.RETURN_FORECAST)
     errors = forecast.forecast_errors(spark, orders, scores.where(F.col("as_of") == past), past)
     store.write(errors, "analytics.customer_return_forecast_errors")
     return scores
@@ -300,8 +300,8 @@ def city_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each customer lived and when, stored as a table of its own."""
-    history = locations.location_history(Inputs(spark, data_dir).stored("orders"))
-    return refresh.default_store(spark).write(history, "analytics.customer_location_history")
+    history, store = locations.location_history(Inputs(spark, data_dir).stored("orders")), refresh.default_store(spark)
+    return store.write(erasure.without_erased(store, history), erasure.LOCATION_HISTORY)
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
@@ -332,8 +332,8 @@ def fx_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segment_history(spark: SparkSession, data_dir: str, until: str = DEFAULT_AS_OF) -> DataFrame:
     """Each customer's lifecycle segment on every day, stored as a table of its own."""
-    history = customers.segment_history(Inputs(spark, data_dir).orders(), until)
-    return refresh.default_store(spark).write(history, "analytics.customer_segment_history")
+    history, store = customers.segment_history(Inputs(spark, data_dir).orders(), until), refresh.default_store(spark)
+    return store.write(erasure.without_erased(store, history), erasure.SEGMENT_HISTORY)
 
 
 def purchase_sequences(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
