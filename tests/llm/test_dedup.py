@@ -2,11 +2,13 @@
 
 import hashlib
 import re
+from pathlib import Path
 
 from corpora import corpus, odd_texts, words
 
 from voucherflow.llm import exact_dedup, near_duplicates, repeated_passages
 from voucherflow.sources import materialize
+from voucherflow.sources.tables import checkpoint_root
 
 
 def split(text):
@@ -65,6 +67,25 @@ def test_near_copies(spark):
     assert got == {i: (len(s), root(i)) for i, s in sets.items()}
 
 
+def test_near_copies_keep_no_signatures_or_sets_on_disk(spark, monkeypatch):
+    """Once links are known, what is stored is much smaller than the texts."""
+    texts = [(i, " ".join(f"w{i}x{k}" for k in range(300))) for i in range(600)]
+    texts += [(1000 + i, text + " end") for i, text in texts[:10]]
+    stored, link = [], near_duplicates.components
+
+    def measured(session, links):
+        folder = Path(checkpoint_root(session).removeprefix("file:"))
+        stored.append(sum(f.stat().st_size for purpose in ("near_duplicates", "signatures", "shingle_sets") for f in folder.glob(f"{purpose}/*/*/*.parquet")))
+        return link(session, links)
+
+    monkeypatch.setattr(near_duplicates, "components", measured)
+    before = Path(checkpoint_root(spark).removeprefix("file:"))
+    assert not list(before.glob("signatures/*")) and not list(before.glob("shingle_sets/*"))
+    got = near_duplicates.near_duplicates(spark, corpus(spark, texts)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i % 1000 for i, _ in texts}
+    assert 0 < max(stored) < sum(len(text) for _, text in texts) / 3
+
+
 def without_repeats(texts):
     first, expected = {}, {}
     for i, text in sorted(texts):

@@ -24,6 +24,7 @@ is reported alone.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -47,6 +48,11 @@ FIRST_BAND, BAND_RATIO = 12, 1.35
 # Bands with at least this many differing shingles use single partitions.
 SINGLE = 12
 SKETCH_WORDS = 8
+# Signatures are grouped in this many slices of their range, one after the other.
+SLICES = 8
+# Texts and shingle sets are shuffled in this many parts, one after the other.
+PARTS = 4
+SLICE_ENDS = np.arange(1, SLICES, dtype=np.uint64) * np.uint64((1 << 64) // SLICES)
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -137,17 +143,21 @@ def arrays(values: list[np.ndarray]) -> pa.Array:
 
 
 def describe(texts: DataFrame) -> DataFrame:
-    """Size, sketch and signatures of each text's shingle set."""
+    """Size, sketch and signatures of each text's shingle set, with a column of
+    signatures for each slice."""
+    names = [f"signatures_{k}" for k in range(SLICES)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
                 sets = [shingles(text) for text in part.column(1).to_pylist()]
-                columns = [part.column(0), pa.array([len(s) for s in sets], pa.int64()), arrays([sketch(s) for s in sets]), arrays([signatures(s) for s in sets])]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "sketch", "signatures"])
+                found = [signatures(s) for s in sets]
+                sliced = zip(*(np.split(x, np.searchsorted(x, SLICE_ENDS)) for x in found), strict=True)
+                columns = [part.column(0), pa.array([len(s) for s in sets], pa.int64()), arrays([sketch(s) for s in sets]), *map(arrays, map(list, sliced))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "sketch", *names])
 
-    return texts.mapInArrow(run, "doc_id long, n long, sketch array<long>, signatures array<long>")
+    return texts.mapInArrow(run, ", ".join(["doc_id long, n long, sketch array<long>", *(f"{name} array<long>" for name in names)]))
 
 
 def shingle_sets(texts: DataFrame) -> DataFrame:
@@ -161,15 +171,29 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, shingles array<long>")
 
 
-def similar_pairs(store: Callable[[DataFrame], DataFrame], pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def part_of(rows: DataFrame, column: str, part: int) -> DataFrame:
+    """One of ``PARTS`` parts of the rows, chosen by a hash of the column."""
+    return rows.where(F.pmod(F.xxhash64(column), F.lit(PARTS)) == part)
+
+
+def union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
+
+
+def similar_pairs(spark: SparkSession, store: Callable[[DataFrame], DataFrame], pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Of stored pairs (a, b), those whose sets are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = store(shingle_sets(texts.join(ids.hint("merge"), "doc_id", "left_semi")))
-    of_a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-    of_b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
-    compared = pairs.join(of_a, "a").join(of_b, "b").withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
-    alike = compared.where(100 * F.col("common") >= SIMILAR * (F.size("of_a") + F.size("of_b") - F.col("common")))
-    return store(alike.select("a", "b"))
+    with working_tables(spark, "shingle_sets") as keep:
+        needed = [part_of(texts, "doc_id", k).join(part_of(ids, "doc_id", k).hint("merge"), "doc_id", "left_semi") for k in range(PARTS)]
+        sets = union([keep(shingle_sets(rows)) for rows in needed])
+        of_b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
+        alike = []
+        for k in range(PARTS):
+            of_a = part_of(sets, "doc_id", k).select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
+            compared = part_of(pairs, "a", k).join(of_a, "a").join(of_b, "b").withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
+            similar = 100 * F.col("common") >= SIMILAR * (F.size("of_a") + F.size("of_b") - F.col("common"))
+            alike.append(store(compared.where(similar).select("a", "b")))
+        return union(alike)
 
 
 def may_be_similar(n: str, m: str, sketch: str, other: str) -> F.Column:
@@ -178,6 +202,31 @@ def may_be_similar(n: str, m: str, sketch: str, other: str) -> F.Column:
     return 9 * differing <= F.col(n) + F.col(m)
 
 
+def signature_groups(
+    spark: SparkSession, store: Callable[[DataFrame], DataFrame], texts: DataFrame, copies: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Size and sketch (doc_id, n, sketch) of every text that isn't a copy, and
+    (signature, doc_id, least) for signatures of more than one of them, with the
+    smallest of their ids.
+
+    Most signatures belong to one document. Texts and signatures are shuffled in
+    parts, so the disk holds a small share of them at once, and only what is
+    returned stays stored.
+    """
+    with working_tables(spark, "signatures") as keep:
+        single = [part_of(texts, "doc_id", k).join(part_of(copies, "doc_id", k).hint("merge"), "doc_id", "left_anti") for k in range(PARTS)]
+        described = union([keep(describe(rows)) for rows in single])
+        groups = []
+        for k in range(SLICES):
+            # Smallest and largest id of each signature, combined before the shuffle and
+            # joined back, so that no task holds all members of a common one.
+            members = described.where("doc_id IS NOT NULL").select("doc_id", F.explode(f"signatures_{k}").alias("signature"))
+            ends = members.groupBy("signature").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+            ends = keep(ends.where("least < most").drop("most"))
+            groups.append(store(members.join(ends, "signature").select("signature", "doc_id", "least")))
+        return store(described.select("doc_id", "n", "sketch")), union(groups)
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document: documents with the
     same component are connected by links, and it is the smallest of their ids."""
@@ -192,20 +241,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
         groups = groups.where("n > 1").drop("n")
         copies = store(slim.join(groups, "digest").where("doc_id <> first").select("doc_id", "first"))
 
-        described = store(describe(texts.join(copies.hint("merge"), "doc_id", "left_anti")))
-        # Smallest and largest id of each signature, combined before the shuffle and
-        # joined back, so that no task holds all members of a common one.
-        members = described.where("doc_id IS NOT NULL").select("doc_id", F.explode("signatures").alias("signature"))
-        ends = members.groupBy("signature").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-        ends = store(ends.where("least < most").drop("most"))
-        members = store(members.join(ends, "signature").select("signature", "doc_id", "least"))
-        facts = described.select("doc_id", "n", "sketch")
+        facts, members = signature_groups(spark, store, texts, copies)
         of_b = facts.toDF("b", "m", "other")
 
         stars = members.where("doc_id <> least").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct()
         judged = stars.join(facts.withColumnRenamed("doc_id", "a"), "a").join(of_b, "b")
         stars = store(judged.select("a", "b", may_be_similar("n", "m", "sketch", "other").alias("possible")))
-        linked = similar_pairs(store, stars.where("possible").select("a", "b"), texts)
+        linked = similar_pairs(spark, store, stars.where("possible").select("a", "b"), texts)
         joined = components(spark, linked)
 
         # What isn't similar to the first of its group can be to another member.
@@ -221,14 +263,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
         meets = (F.col("signature") == F.col("in")) & (F.col("a") != F.col("b")) & (F.col("component") != F.col("of_b"))
         pairs = rest.join(others, meets & may_be_similar("n", "m", "sketch", "other"))
         pairs = store(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-        linked = linked.unionByName(similar_pairs(store, pairs, texts))
+        linked = linked.unionByName(similar_pairs(spark, store, pairs, texts))
         final = components(spark, linked).toDF("first", "component")
 
-        sizes = described.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("first"), F.col("n").alias("n_shingles"))
+        sizes = facts.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("first"), F.col("n").alias("n_shingles"))
         every = slim.select("doc_id").where("doc_id IS NOT NULL").distinct().join(copies, "doc_id", "left")
         every = every.withColumn("first", F.coalesce("first", "doc_id")).join(sizes.distinct(), "first").join(final, "first", "left")
         found = every.select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
-        alone = described.where("doc_id IS NULL").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+        alone = facts.where("doc_id IS NULL").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
         return materialize(spark, found.unionByName(alone), "near_duplicates")
 
 
