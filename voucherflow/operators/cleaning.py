@@ -19,7 +19,7 @@ from voucherflow.functions.text import (
     title_case_sql,
     trim_ws_sql,
 )
-from voucherflow.operators.joins import broadcast_if_small
+from voucherflow.operators.joins import broadcast_if_small, mark_candidates
 from voucherflow.schema import (
     AMOUNT_COLUMNS,
     CITY,
@@ -168,6 +168,19 @@ def deduped_orders(clean: DataFrame) -> DataFrame:
     return clean.groupBy(ORDER).agg(kept).select(*[F.col(f"_kept.{c}").alias(c) for c in cols])
 
 
+def deduped_stored_orders(clean: DataFrame) -> DataFrame:
+    """:func:`deduped_orders` for rows that are stored, so that reading them again
+    costs little.
+
+    Most order ids come once, and their rows stay where they are. A first pass
+    shuffles hashes of the ids alone, and only rows whose id may come again are
+    shuffled whole.
+    """
+    hashes = clean.groupBy(F.xxhash64(ORDER).alias("_digest")).agg(F.count(F.lit(1)).alias("_n"))
+    again, once = mark_candidates(clean, F.col(ORDER), hashes.where("_n > 1"))
+    return once.unionByName(deduped_orders(again))
+
+
 def publish_orders(deduped: DataFrame) -> DataFrame:
     """The analyst-facing orders: 15 typed feed columns plus ``source_file``."""
     return deduped.select(*ORDERS_COLUMNS)
@@ -189,6 +202,7 @@ __all__ = [
     "country_backfill_by_user",
     "country_from_city",
     "deduped_orders",
+    "deduped_stored_orders",
     "latest_countries",
     "orders_from_raw",
     "publish_orders",

@@ -83,7 +83,7 @@ def build_layer(store: TableStore, layer: str, city_country: DataFrame, inputs:
     if layer == CLEAN:
         return store.write(cleaning.clean_orders(store.read(STANDARDISED), city_country), CLEAN)
     if layer == DEDUPED:
-        return store.write(cleaning.deduped_orders(store.read(CLEAN)), DEDUPED)
+        return store.write(cleaning.deduped_stored_orders(store.read(CLEAN)), DEDUPED)
     if layer == ORDERS:
         deduped = store.read(DEDUPED)
         store.write(cleaning.quality_log(deduped), QUALITY_LOG)
