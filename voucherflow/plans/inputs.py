@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from voucherflow.operators import cleaning
-from voucherflow.sources import materialize, raw_union, read_city_country, read_column_notes, read_feed
+from voucherflow.sources import materialize, raw_union, read_city_country, read_column_notes, read_feed, working_tables
 
 HISTORICAL_FEED = "feed_historical"
 RECENT_FEED = "feed_recent"
@@ -65,7 +65,13 @@ class Inputs:
 
     def stored(self, layer: str) -> DataFrame:
         """A layer written once per job, for jobs that read it in several
-        branches; see :func:`voucherflow.sources.materialize`."""
+        branches; see :func:`voucherflow.sources.materialize`. Published orders are
+        de-duplicated from stored rows, which spares shuffling most of them."""
         if layer not in self._stored:
-            self._stored[layer] = materialize(self.spark, getattr(self, layer)(), layer)
+            if layer == "orders":
+                with working_tables(self.spark, "clean") as store:
+                    orders = cleaning.publish_orders(cleaning.deduped_stored_orders(store(self.clean())))
+                    self._stored[layer] = materialize(self.spark, orders, layer)
+            else:
+                self._stored[layer] = materialize(self.spark, getattr(self, layer)(), layer)
         return self._stored[layer]
