@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherflow.operators import cleaning, customers
+from voucherflow.operators.joins import mark_candidates
 from voucherflow.schema import COUNTRY, HISTORICAL, ORDER, ORDERS_COLUMNS, RECENT, USER
-from voucherflow.sources import TableStore, ensure_checkpoint_dir, union_sources
+from voucherflow.sources import TableStore, ensure_checkpoint_dir, union_sources, working_tables
 
 STANDARDISED_HISTORY = "incremental.standardised_batches"
 COUNTRIES = "incremental.latest_countries"
@@ -39,7 +40,10 @@ NO_COUNTRY = "has_no_country"
 
 
 def _null_safe_keys(df: DataFrame, key: str, other: DataFrame, how: str) -> DataFrame:
-    return df.join(other, df[key].eqNullSafe(other[f"_{key}"]), how)
+    """Semi or anti join that shuffles only rows whose key may be in ``other``."""
+    found, apart = mark_candidates(df, F.col(key), other.select(F.xxhash64(f"_{key}").alias("_digest")))
+    joined = found.join(other, found[key].eqNullSafe(other[f"_{key}"]), how)
+    return joined.unionByName(apart) if how == "left_anti" else joined
 
 
 def replace_rows(store: TableStore, name: str, rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -98,8 +102,9 @@ def affected_orders(history: DataFrame, batch: DataFrame) -> DataFrame:
 def initial_load(store: TableStore, feeds: dict[str, DataFrame], city_country: DataFrame, batch_id: str) -> DataFrame:
     """Start an incremental store from a first set of feeds."""
     history, _, countries = store_batch(store, feeds, batch_id, first=True)
-    clean = cleaning.clean_orders(history, city_country, countries)
-    return store.write(cleaning.publish_orders(cleaning.deduped_orders(clean)), ORDERS)
+    with working_tables(store.spark, "clean") as keep:
+        clean = keep(cleaning.clean_orders(history, city_country, countries))
+        return store.write(cleaning.publish_orders(cleaning.deduped_stored_orders(clean)), ORDERS)
 
 
 def merge_batch(
