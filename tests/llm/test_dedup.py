@@ -67,6 +67,18 @@ def test_near_copies(spark):
     assert got == {i: (len(s), root(i)) for i, s in sets.items()}
 
 
+def test_signatures_are_few_and_miss_no_similar_set():
+    """Their number doesn't grow with the text, and sets at the threshold share some."""
+    rng = near_duplicates.np.random.default_rng(1)
+    for size in (5, 10, 50, 500, 5000):
+        for _ in range(200):
+            a = rng.integers(0, 1 << 63, size, near_duplicates.np.uint64)
+            b = a[size // 5 :]
+            found = [near_duplicates.signatures(s) for s in (a, b)]
+            assert len(found[0]) == len(found[1]) <= 50
+            assert set(found[0]) & set(found[1])
+
+
 def test_near_copies_keep_no_signatures_or_sets_on_disk(spark, monkeypatch):
     """Once links are known, what is stored is much smaller than the texts."""
     texts = [(i, " ".join(f"w{i}x{k}" for k in range(300))) for i in range(600)]

@@ -1,19 +1,19 @@
 """Near-duplicate documents by an exact join on the Jaccard similarity of
 their word shingles.
 
-Candidates come from PartEnum signatures. Sets that are similar enough have
-similar sizes and differ in at most k shingles, so when the shingle domain is
-divided into more than k partitions, they agree on some partitions entirely.
-Sets of one size band use the same partitions, and a signature is the content
-of one partition (of a pair of partitions for smaller sets, where single ones
-hold too little). For the smallest sets every shingle is a partition of its
-own, and the signatures are the subsets that remain when up to a fifth is left
-out. Only sets with a common signature are compared, and always by their whole
-shingle sets.
+Candidates come from MinHash signatures: the smallest shingles of a set under
+four random orders make one signature, and each set has 48. Two sets at the
+threshold of similarity lack a common signature with a chance of one in 10^11,
+more similar ones even less often, whatever their size. Only sets with a common
+signature are compared, and always by their whole shingle sets.
 
 Inside the group of a signature, sets are first compared with its smallest
 document; only those that aren't similar to it, and aren't connected by other
-links, are compared with the rest of the group. Exact copies take part once.
+links, are compared with the rest of the group. Documents with equal sets take
+part once.
+
+Texts are read where they are stored. What is shuffled are signatures, and the
+shingle sets of documents that are compared.
 
 Words are compared in lower case (A-Z only). A document of fewer than five
 words has its whole sequence as one shingle; one without words has no
@@ -24,8 +24,6 @@ is reported alone.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -35,24 +33,17 @@ from xxhash import xxh3_64_intdigest
 
 from voucherflow.llm.text import read_documents, text_of
 from voucherflow.operators.components import components
+from voucherflow.operators.joins import mark_candidates
 from voucherflow.sources import materialize, working_tables
 
 WORDS = 5
 # Linked from a similarity of 80 / 100; two sets of sizes m and n then differ
 # in at most (m + n) / 9 shingles.
 SIMILAR = 80
-# Sets up to this size use subsets as signatures.
-SMALL = 13
-# Largest set of each size band, from the first size that subsets don't cover.
-FIRST_BAND, BAND_RATIO = 12, 1.35
-# Bands with at least this many differing shingles use single partitions.
-SINGLE = 12
+# Sets at the threshold share a signature with a chance of 0.8 ** ORDERS, so all
+# of them differ with one of (1 - 0.8 ** ORDERS) ** SIGNATURES.
+ORDERS, SIGNATURES = 4, 48
 SKETCH_WORDS = 8
-# Signatures are grouped in this many slices of their range, one after the other.
-SLICES = 8
-# Texts and shingle sets are shuffled in this many parts, one after the other.
-PARTS = 4
-SLICE_ENDS = np.arange(1, SLICES, dtype=np.uint64) * np.uint64((1 << 64) // SLICES)
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -64,6 +55,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+# Multiplying shingles by an odd number puts them into another order.
+FACTORS = mix(np.arange(1, ORDERS * SIGNATURES + 1, dtype=np.uint64) * MULTIPLIER) | np.uint64(1)
+
+
 def shingles(text: str) -> np.ndarray:
     """Distinct shingle hashes of a text."""
     words = text.encode("utf-8", "replace").lower().split()
@@ -77,55 +72,20 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(mix(out))
 
 
-def band_ends() -> list[int]:
-    ends = [int(FIRST_BAND * BAND_RATIO)]
-    while ends[-1] < 1 << 40:
-        ends.append(int(ends[-1] * BAND_RATIO) + 1)
-    return ends
-
-
-BANDS = np.array(band_ends())
-
-
-def partition_signatures(s: np.ndarray, band: int) -> np.ndarray:
-    """Signatures of a set among sets whose smaller one lies in ``band``."""
-    largest = int(BANDS[band])
-    differing = (largest + largest * 5 // 4) // 9
-    partitions = differing + 1 if differing >= SINGLE else 3 * (differing + 1)
-    seed = np.uint64((band + 1) * int(MULTIPLIER) % (1 << 64))
-    place = (mix(s + seed) >> np.uint64(20)) % np.uint64(partitions)
-    order = np.argsort(place, kind="stable")
-    place = place[order]
-    first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-    content = mix(np.add.reduceat(mix(s[order]), first) + seed + place[first] * MULTIPLIER)
-    if differing >= SINGLE:
-        return content
-    i, j = np.triu_indices(len(content), 1)
-    return mix(content[i] * MULTIPLIER + content[j])
-
-
-def subset_signatures(s: np.ndarray) -> np.ndarray:
-    """Signatures of the set without any up to a fifth of its shingles."""
-    values = mix(s)
-    whole, out = values.sum(), []
-    for leave in range(len(s) // 5 + 1):
-        left_out = np.array([sum(map(int, c)) % (1 << 64) for c in combinations(values, leave)], np.uint64)
-        out.append(mix(whole - left_out + np.uint64(len(s) - leave)))
-    return np.concatenate(out)
-
-
 def signatures(s: np.ndarray) -> np.ndarray:
-    """All signatures of a sorted array of distinct shingle hashes."""
+    """The MinHash signatures of an array of distinct shingle hashes."""
     if not len(s):
         return s
-    out = [subset_signatures(s)] if len(s) <= SMALL else []
-    if len(s) >= FIRST_BAND:
-        band = int(np.searchsorted(BANDS, len(s)))
-        out.append(partition_signatures(s, band))
-        # The smaller set of a pair can lie in the band below.
-        if band and len(s) * 4 <= 5 * BANDS[band - 1]:
-            out.append(partition_signatures(s, band - 1))
-    return np.unique(np.concatenate(out))
+    blocks = [(FACTORS[:, None] * s[start : start + 1024]).min(axis=1) for start in range(0, len(s), 1024)]
+    out = np.arange(SIGNATURES, dtype=np.uint64)
+    for least in np.minimum.reduce(blocks).reshape(ORDERS, SIGNATURES):
+        out = mix(out * MULTIPLIER + least)
+    return out
+
+
+def content(s: np.ndarray) -> bytes:
+    """128 bits that are equal for equal sets."""
+    return np.array([mix(s).sum(dtype=np.uint64), mix(s + MULTIPLIER).sum(dtype=np.uint64)]).tobytes()
 
 
 def sketch(s: np.ndarray) -> np.ndarray:
@@ -143,21 +103,18 @@ def arrays(values: list[np.ndarray]) -> pa.Array:
 
 
 def describe(texts: DataFrame) -> DataFrame:
-    """Size, sketch and signatures of each text's shingle set, with a column of
-    signatures for each slice."""
-    names = [f"signatures_{k}" for k in range(SLICES)]
+    """Size, content, sketch and signatures of each text's shingle set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
                 sets = [shingles(text) for text in part.column(1).to_pylist()]
-                found = [signatures(s) for s in sets]
-                sliced = zip(*(np.split(x, np.searchsorted(x, SLICE_ENDS)) for x in found), strict=True)
-                columns = [part.column(0), pa.array([len(s) for s in sets], pa.int64()), arrays([sketch(s) for s in sets]), *map(arrays, map(list, sliced))]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "sketch", *names])
+                columns = [pa.array(map(len, sets), pa.int64()), pa.array(map(content, sets), pa.binary())]
+                columns += [arrays([sketch(s) for s in sets]), arrays([signatures(s) for s in sets])]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=["doc_id", "n", "content", "sketch", "signatures"])
 
-    return texts.mapInArrow(run, ", ".join(["doc_id long, n long, sketch array<long>", *(f"{name} array<long>" for name in names)]))
+    return texts.mapInArrow(run, "doc_id long, n long, content binary, sketch array<long>, signatures array<long>")
 
 
 def shingle_sets(texts: DataFrame) -> DataFrame:
@@ -171,29 +128,17 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, shingles array<long>")
 
 
-def part_of(rows: DataFrame, column: str, part: int) -> DataFrame:
-    """One of ``PARTS`` parts of the rows, chosen by a hash of the column."""
-    return rows.where(F.pmod(F.xxhash64(column), F.lit(PARTS)) == part)
-
-
-def union(tables: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
-
-
 def similar_pairs(spark: SparkSession, store: Callable[[DataFrame], DataFrame], pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Of stored pairs (a, b), those whose sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     with working_tables(spark, "shingle_sets") as keep:
-        needed = [part_of(texts, "doc_id", k).join(part_of(ids, "doc_id", k).hint("merge"), "doc_id", "left_semi") for k in range(PARTS)]
-        sets = union([keep(shingle_sets(rows)) for rows in needed])
+        needed, _ = mark_candidates(texts, F.col("doc_id"), ids.select(F.xxhash64("doc_id").alias("_digest")))
+        sets = keep(shingle_sets(needed))
+        of_a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
         of_b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
-        alike = []
-        for k in range(PARTS):
-            of_a = part_of(sets, "doc_id", k).select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-            compared = part_of(pairs, "a", k).join(of_a, "a").join(of_b, "b").withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
-            similar = 100 * F.col("common") >= SIMILAR * (F.size("of_a") + F.size("of_b") - F.col("common"))
-            alike.append(store(compared.where(similar).select("a", "b")))
-        return union(alike)
+        compared = pairs.join(of_a, "a").join(of_b, "b").withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
+        similar = 100 * F.col("common") >= SIMILAR * (F.size("of_a") + F.size("of_b") - F.col("common"))
+        return store(compared.where(similar).select("a", "b"))
 
 
 def may_be_similar(n: str, m: str, sketch: str, other: str) -> F.Column:
@@ -202,29 +147,26 @@ def may_be_similar(n: str, m: str, sketch: str, other: str) -> F.Column:
     return 9 * differing <= F.col(n) + F.col(m)
 
 
-def signature_groups(
-    spark: SparkSession, store: Callable[[DataFrame], DataFrame], texts: DataFrame, copies: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Size and sketch (doc_id, n, sketch) of every text that isn't a copy, and
-    (signature, doc_id, least) for signatures of more than one of them, with the
-    smallest of their ids.
-
-    Most signatures belong to one document. Texts and signatures are shuffled in
-    parts, so the disk holds a small share of them at once, and only what is
-    returned stays stored.
+def signature_groups(spark: SparkSession, store: Callable[[DataFrame], DataFrame], texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Three stored tables: size and sketch (doc_id, n, sketch) of every text but
+    for copies; copies (doc_id, first) with the smallest document that has the same
+    set; and (signature, doc_id, least) for signatures of more than one of the
+    texts, with the smallest of their ids.
     """
     with working_tables(spark, "signatures") as keep:
-        single = [part_of(texts, "doc_id", k).join(part_of(copies, "doc_id", k).hint("merge"), "doc_id", "left_anti") for k in range(PARTS)]
-        described = union([keep(describe(rows)) for rows in single])
-        groups = []
-        for k in range(SLICES):
-            # Smallest and largest id of each signature, combined before the shuffle and
-            # joined back, so that no task holds all members of a common one.
-            members = described.where("doc_id IS NOT NULL").select("doc_id", F.explode(f"signatures_{k}").alias("signature"))
-            ends = members.groupBy("signature").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-            ends = keep(ends.where("least < most").drop("most"))
-            groups.append(store(members.join(ends, "signature").select("signature", "doc_id", "least")))
-        return store(described.select("doc_id", "n", "sketch")), union(groups)
+        described = keep(describe(texts))
+        # Texts without words have no links, not even with each other.
+        worded = described.where("n > 0 AND doc_id IS NOT NULL").select("doc_id", "content")
+        groups = worded.groupBy("content").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+        copies = store(worded.join(groups, "content").where("doc_id <> first").select("doc_id", "first"))
+        single = described.join(copies, "doc_id", "left_anti")
+        # Smallest and largest id of each signature, combined before the shuffle and
+        # joined back, so that no task holds all members of a common one.
+        members = single.where("doc_id IS NOT NULL").select("doc_id", F.explode("signatures").alias("signature"))
+        ends = members.groupBy("signature").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+        ends = keep(ends.where("least < most").drop("most"))
+        shared = store(members.join(ends, "signature").select("signature", "doc_id", "least"))
+        return store(single.select("doc_id", "n", "sketch")), copies, shared
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -232,16 +174,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     same component are connected by links, and it is the smallest of their ids."""
     with working_tables(spark, "near_duplicates") as store:
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of(docs).alias("text"))
-        # Equal texts have equal sets, so the first of them stands for all. Texts
-        # without words have no links, not even with each other.
-        digest = F.struct(F.xxhash64("text"), F.xxhash64(F.lit(1), "text"), F.length("text"))
-        worded = F.col("text").rlike(r"[^\x20\x09-\x0D]") & F.col("doc_id").isNotNull()
-        slim = store(texts.select("doc_id", F.when(worded, digest).alias("digest")))
-        groups = slim.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
-        groups = groups.where("n > 1").drop("n")
-        copies = store(slim.join(groups, "digest").where("doc_id <> first").select("doc_id", "first"))
-
-        facts, members = signature_groups(spark, store, texts, copies)
+        facts, copies, members = signature_groups(spark, store, texts)
         of_b = facts.toDF("b", "m", "other")
 
         stars = members.where("doc_id <> least").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct()
@@ -267,8 +200,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
         final = components(spark, linked).toDF("first", "component")
 
         sizes = facts.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("first"), F.col("n").alias("n_shingles"))
-        every = slim.select("doc_id").where("doc_id IS NOT NULL").distinct().join(copies, "doc_id", "left")
-        every = every.withColumn("first", F.coalesce("first", "doc_id")).join(sizes.distinct(), "first").join(final, "first", "left")
+        every = facts.where("doc_id IS NOT NULL").select("doc_id", F.col("doc_id").alias("first")).distinct().unionByName(copies)
+        every = every.join(sizes.distinct(), "first").join(final, "first", "left")
         found = every.select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
         alone = facts.where("doc_id IS NULL").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
         return materialize(spark, found.unionByName(alone), "near_duplicates")
