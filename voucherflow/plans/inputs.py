@@ -63,15 +63,17 @@ class Inputs:
         """Published orders, built lazily from the raw feeds in one plan."""
         return cleaning.publish_orders(self.deduped())
 
-    def stored(self, layer: str) -> DataFrame:
+    def stored(self, layer: str, *columns: str) -> DataFrame:
         """A layer written once per job, for jobs that read it in several
         branches; see :func:`voucherflow.sources.materialize`. Published orders are
-        de-duplicated from stored rows, which spares shuffling most of them."""
-        if layer not in self._stored:
+        de-duplicated from stored rows, which spares shuffling most of them. Jobs that
+        need few ``columns`` of the layer name them, and only those are written."""
+        key = (layer, *columns)
+        if key not in self._stored:
             if layer == "orders":
                 with working_tables(self.spark, "clean") as store:
                     orders = cleaning.publish_orders(cleaning.deduped_stored_orders(store(self.clean())))
-                    self._stored[layer] = materialize(self.spark, orders, layer)
+                    self._stored[key] = materialize(self.spark, orders.select(*columns or "*"), layer)
             else:
-                self._stored[layer] = materialize(self.spark, getattr(self, layer)(), layer)
-        return self._stored[layer]
+                self._stored[key] = materialize(self.spark, getattr(self, layer)().select(*columns or "*"), layer)
+        return self._stored[key]

@@ -35,7 +35,7 @@ from voucherflow.operators import (
 from voucherflow.plans import erasure, incremental, refresh
 from voucherflow.plans.inputs import Inputs
 from voucherflow.streaming import feeds as streams
-from voucherflow.schema import FEED_COLUMNS, HISTORICAL, RECENT
+from voucherflow.schema import COUNTRY, DATE, FEED_COLUMNS, FX, GROSS, HISTORICAL, MARGIN, ORDER, PLATFORM, PROMO, RECENT, STATUS, USER, VFM
 from voucherflow.sources import TableStore, materialize, new_run_dir, union_sources
 
 # Run date of the customer model for the delivered feeds, which end in
@@ -91,12 +91,12 @@ def usd_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous order date and idle days per order line."""
-    return lifecycle.order_gaps(Inputs(spark, data_dir).stored("orders"))
+    return lifecycle.order_gaps(Inputs(spark, data_dir).stored("orders", USER, ORDER, DATE))
 
 
 def order_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activation, reactivation or retained per order line."""
-    return lifecycle.order_classification(Inputs(spark, data_dir).stored("orders"))
+    return lifecycle.order_classification(Inputs(spark, data_dir).stored("orders", USER, ORDER, DATE))
 
 
 def customer_latest_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +265,7 @@ def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFram
     """Map each ordering customer id to a person, store the map, and store how far
     merging ids corrects the customer count."""
     inputs, store = Inputs(spark, data_dir), refresh.default_store(spark)
-    orders = erasure.without_erased(store, inputs.orders())
+    orders = erasure.without_erased(store, inputs.stored("orders", USER))
     persons = store.write(identity.persons(spark, orders, inputs.table("customer_contacts")), erasure.PERSONS)
     store.write(identity.count_correction(persons), "analytics.customer_count_correction")
     return persons
@@ -274,7 +274,7 @@ def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFram
 def customer_return_forecast(spark: SparkSession, data_dir: str, past: str = "2024-03-01", now: str = DEFAULT_AS_OF) -> DataFrame:
     """Chance of another order within a year, at a past date and now. The errors of
     the past forecast are stored beside it."""
-    orders, store = Inputs(spark, data_dir).stored("orders"), refresh.default_store(spark)
+    orders, store = Inputs(spark, data_dir).stored("orders", USER, DATE, STATUS, PROMO), refresh.default_store(spark)
     scores = [forecast.return_forecast(orders, as_of) for as_of in (past, now)]
     scores = store.write(erasure.without_erased(store, scores[0].unionByName(scores[1])), erasure.RETURN_FORECAST)
     errors = forecast.forecast_errors(spark, orders, scores.where(F.col("as_of") == past), past)
@@ -319,7 +319,7 @@ def revenue_change_drivers(
 ) -> DataFrame:
     """Segments that explain why dollar bookings changed from one year to the next."""
     inputs = Inputs(spark, data_dir)
-    orders = inputs.stored("orders")
+    orders = inputs.stored("orders", USER, ORDER, DATE, COUNTRY, PLATFORM, FX, GROSS, MARGIN, VFM)
     valued = revaluation.fx_revaluation(orders, inputs.table("country_currency"), inputs.table("fx_reference"))
     cells = materialize(spark, change_drivers.revenue_cells(orders, valued, before, after), "revenue_change_drivers")
     return change_drivers.change_drivers(spark, cells)
