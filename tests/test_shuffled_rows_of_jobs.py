@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from voucherflow.operators import identity
 from voucherflow.plans.inputs import Inputs
 from voucherflow.schema import USER
 
@@ -12,3 +13,9 @@ def test_stored_orders_of_some_columns(spark, data_root):
     inputs = Inputs(spark, os.path.join(data_root, "sf0.001"))
     assert inputs.stored("orders", USER).columns == [USER]
     assert inputs.stored("orders").select(F.count(F.lit(1))).first() == inputs.stored("orders", USER).select(F.count(F.lit(1))).first()
+
+
+def test_only_shared_contacts_link_ids(spark):
+    rows = [("a", "1"), ("b", "1"), ("c", "1"), ("a", "2"), ("d", "3"), (None, "1")]
+    links = identity.contact_links(spark.createDataFrame(rows, f"{USER} string, contact_hash string"))
+    assert sorted(map(tuple, links.collect())) == [("b", "a"), ("c", "a")]
