@@ -2,11 +2,13 @@
 
 import os
 
+from feeds import city_lookup, feed, line
 from pyspark.sql import functions as F
 
-from voucherflow.operators import identity
+from voucherflow.operators import cleaning, forecast, identity
 from voucherflow.plans.inputs import Inputs
 from voucherflow.schema import USER
+from voucherflow.sources import raw_union
 
 
 def test_stored_orders_of_some_columns(spark, data_root):
@@ -19,3 +21,17 @@ def test_only_shared_contacts_link_ids(spark):
     rows = [("a", "1"), ("b", "1"), ("c", "1"), ("a", "2"), ("d", "3"), (None, "1")]
     links = identity.contact_links(spark.createDataFrame(rows, f"{USER} string, contact_hash string"))
     assert sorted(map(tuple, links.collect())) == [("b", "a"), ("c", "a")]
+
+
+def test_the_forecast_learns_from_stored_customers(spark, monkeypatch):
+    rows = [line(date=f"202{y}-0{m}-10", user=f"u{m}", order=f"{y}{m}") for m in range(1, 9) for y in (2, 3) if y == 2 or m % 2]
+    orders = cleaning.orders_from_raw(raw_union(feed(spark, rows), feed(spark, [])), city_lookup(spark))
+    plans, fit = [], forecast.LogisticRegression.fit
+
+    def learned(self, past):
+        plans.append(past._jdf.queryExecution().executedPlan().toString())
+        return fit(self, past)
+
+    monkeypatch.setattr(forecast.LogisticRegression, "fit", learned)
+    assert forecast.return_forecast(orders, "2023-12-01").count() == 4
+    assert len(plans) == 1 and "Exchange" not in plans[0]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherflow.schema import DATE, PROMO, STATUS, USER
+from voucherflow.sources import working_tables
 
 YEAR = 365
 FEATURES = ["idle", "log_idle", "days", "tenure", "pace", "recent", "refunds", "promos"]
@@ -74,11 +75,14 @@ def return_forecast(orders: DataFrame, as_of: str) -> DataFrame:
     day = dt.date.fromisoformat(as_of)
     earlier = day - dt.timedelta(YEAR)
     now = standing(orders, day)
-    past = with_outcome(standing(orders, earlier), orders, earlier)
-    seen, back = past.agg(F.count(F.lit(1)), F.coalesce(F.sum("returned"), F.lit(0.0))).first()
-    if 0 < back < seen:
-        vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        model = LogisticRegression(labelCol="returned", regParam=1e-3, maxIter=50).fit(vectors.transform(past))
+    vectors, model = VectorAssembler(inputCols=FEATURES, outputCol="features"), None
+    # Learning reads its customers several times, so they are stored.
+    with working_tables(orders.sparkSession, "return_forecast") as store:
+        past = store(with_outcome(standing(orders, earlier), orders, earlier))
+        seen, back = past.agg(F.count(F.lit(1)), F.coalesce(F.sum("returned"), F.lit(0.0))).first()
+        if 0 < back < seen:
+            model = LogisticRegression(labelCol="returned", regParam=1e-3, maxIter=50).fit(vectors.transform(past))
+    if model:
         scored = model.transform(vectors.transform(now)).withColumn("return_probability", vector_to_array("probability")[1])
     else:
         scored = now.withColumn("return_probability", F.lit((back + 1) / (seen + 2)))
@@ -91,8 +95,10 @@ def forecast_errors(spark: SparkSession, orders: DataFrame, scores: DataFrame, a
     scores above one who didn't, beside the same for ranking by idle days."""
     day = dt.date.fromisoformat(as_of)
     idle = standing(orders, day).select(F.col(USER).alias("_u"), (-F.col("idle")).alias("recency"))
-    judged = with_outcome(scores.join(idle, F.col(USER) == F.col("_u")), orders, day)
-    n, share, error = judged.agg(F.count(F.lit(1)), F.avg("returned"), F.avg(F.pow(F.col("returned") - F.col("return_probability"), 2))).first()
-    ranked = lambda column: BinaryClassificationEvaluator(labelCol="returned", rawPredictionCol=column, numBins=0).evaluate(judged) if n and 0 < share < 1 else None
-    row = (day, n, error, share * (1 - share) if n else None, ranked("return_probability"), ranked("recency"))
+    with working_tables(spark, "return_forecast") as store:
+        judged = with_outcome(scores.join(idle, F.col(USER) == F.col("_u")), orders, day)
+        judged = store(judged.select("return_probability", "recency", "returned"))
+        n, share, error = judged.agg(F.count(F.lit(1)), F.avg("returned"), F.avg(F.pow(F.col("returned") - F.col("return_probability"), 2))).first()
+        ranked = lambda column: BinaryClassificationEvaluator(labelCol="returned", rawPredictionCol=column, numBins=0).evaluate(judged) if n and 0 < share < 1 else None
+        row = (day, n, error, share * (1 - share) if n else None, ranked("return_probability"), ranked("recency"))
     return spark.createDataFrame([row], "as_of date, customers long, squared_error double, squared_error_of_share double, ranked_right double, ranked_right_by_recency double")
