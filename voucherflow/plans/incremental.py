@@ -118,9 +118,12 @@ def merge_batch(
     ensure_checkpoint_dir(store.spark)
     history, batch, countries = store_batch(store, feeds, batch_id)
     keys = affected_orders(history, batch).checkpoint(eager=True)
-    rows = _null_safe_keys(history, ORDER, keys, "left_semi")
-    refreshed = cleaning.publish_orders(cleaning.deduped_orders(cleaning.clean_orders(rows, city_country, countries)))
-    return replace_rows(store, ORDERS, refreshed.select(*ORDERS_COLUMNS), keys, ORDER), keys
+    # All rows of the batch itself are affected, so only earlier ones are looked up.
+    earlier = _null_safe_keys(history.where(F.col(BATCH) != batch_id), ORDER, keys, "left_semi")
+    with working_tables(store.spark, "clean") as keep:
+        clean = keep(cleaning.clean_orders(batch.unionByName(earlier), city_country, countries))
+        refreshed = cleaning.publish_orders(cleaning.deduped_stored_orders(clean))
+        return replace_rows(store, ORDERS, refreshed.select(*ORDERS_COLUMNS), keys, ORDER), keys
 
 
 def refresh_customers(
