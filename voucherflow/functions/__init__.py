@@ -16,6 +16,7 @@ from voucherflow.functions.text import (
     blank_to_null,
     canonical_platform,
     platform_unknown,
+    short_digest,
     title_case,
     trim_ws,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "round_to",
     "safe_date",
     "safe_double",
+    "short_digest",
     "title_case",
     "to_usd",
     "trim_ws",

@@ -102,3 +102,10 @@ def canonical_platform(col: str) -> Column:
 def platform_unknown(col: str) -> Column:
     """True only for a non-NULL platform that no rule recognises (empty included)."""
     return F.expr(platform_unknown_sql(_expr(col)))
+
+
+def short_digest(col: str) -> list[Column]:
+    """Two columns, 96 bits together, that stand for a text where rows are only
+    told apart, as ids take several times the room. NULL stays NULL."""
+    known = F.col(col).isNotNull()
+    return [F.when(known, F.xxhash64(col)).alias("_digest"), F.when(known, F.hash(col)).alias("_digest_2")]

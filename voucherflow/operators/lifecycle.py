@@ -86,33 +86,19 @@ def order_type(gap_days: int = REACTIVATION_GAP_DAYS) -> F.Column:
     )
 
 
-def order_gaps(orders: DataFrame) -> DataFrame:
-    """Previous order date and idle days for every order line of a known customer.
+def order_gaps(orders: DataFrame, *keep: str) -> DataFrame:
+    """Previous order date and idle days for every order line of a known customer,
+    with the columns named in ``keep``.
 
     Refunds are included; rows with a NULL customer are left out.
     """
-    rows = orders.where(F.col(USER).isNotNull()).select(USER, ORDER, DATE)
+    rows = orders.where(F.col(USER).isNotNull()).select(USER, ORDER, DATE, *keep)
     return with_order_gaps(rows).select(
-        ORDER, USER, DATE, "prev_order_date", "days_since_prev_order"
+        ORDER, USER, DATE, "prev_order_date", "days_since_prev_order", *keep
     )
 
 
-def order_classification(orders: DataFrame, gap_days: int = REACTIVATION_GAP_DAYS) -> DataFrame:
-    """Label each order line of a known customer activation, reactivation or retained."""
-    return order_gaps(orders).select(ORDER, USER, order_type(gap_days).alias("order_type"))
-
-
-def reactivations_per_key(
-    rows: DataFrame, key: str = USER, gap_days: int = REACTIVATION_GAP_DAYS
-) -> DataFrame:
-    """Count reactivations per key without touching individual rows again.
-
-    Only the first row of a day can be a reactivation, so counting days whose
-    gap from the previous ordering day exceeds ``gap_days`` is enough.
-    """
-    days = daily_gaps(rows, key)
-    return days.groupBy(F.col("_gk").alias(key)).agg(
-        F.count_if(F.datediff(F.col("_gd"), F.col("_prev_day")) > gap_days).alias(
-            "total_reactivations"
-        )
-    )
+def order_classification(orders: DataFrame, gap_days: int = REACTIVATION_GAP_DAYS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Label each order line of a known customer activation, reactivation or retained.
+    Columns named in ``keep`` stay with their line, so it needn't be looked up again."""
+    return order_gaps(orders, *keep).select(ORDER, USER, order_type(gap_days).alias("order_type"), *keep)
