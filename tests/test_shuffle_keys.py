@@ -6,7 +6,7 @@ import pytest
 from feeds import city_lookup, feed, line
 from pyspark.sql import functions as F
 
-from voucherflow.operators import cleaning, customers
+from voucherflow.operators import cleaning, customers, quality
 from voucherflow.schema import ORDER, PARENT, USER
 from voucherflow.sources import materialize, raw_union
 
@@ -29,3 +29,10 @@ def test_customers_and_checkouts(spark, orders):
     assert PARENT not in shuffle_keys(model)
     got = {r[USER]: (r["total_orders"], r["total_sessions"], r["total_reactivations"]) for r in model.collect()}
     assert got == {"a": (8, 1, 1), "b": (8, 1, 1), "c": (2, 1, 0)}
+
+
+def test_repeated_orders_are_counted_by_digests(spark, orders):
+    twice = orders.unionByName(orders.limit(3)).withColumns({"country_was_null": F.lit(False), "platform_unknown": F.lit(False)})
+    card = quality.scorecard(twice, twice, twice, twice, twice, orders, customers.master_customer(orders, "2023-01-01"))
+    assert f"hashpartitioning({ORDER}" not in card._jdf.queryExecution().executedPlan().toString()
+    assert {r["check_name"][:2]: r["violations"] for r in card.collect()}["S5"] == 3

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voucherflow.functions import canonical_platform, platform_unknown, safe_date, trim_ws
+from voucherflow.functions import canonical_platform, platform_unknown, safe_date, short_digest, trim_ws
 from voucherflow.operators.rules import order_rules
 from voucherflow.schema import (
     AMOUNT_COLUMNS,
@@ -157,7 +157,7 @@ def scorecard(
     parts = [
         *[layer.agg(count) for layer, count in by_line if layer is not clean],
         clean.agg(*[count for layer, count in by_line if layer is clean]),
-        deduped.agg((F.count(F.lit(1)) - F.count_distinct(ORDER)).alias(s[4])),
+        deduped.agg((F.count(F.lit(1)) - F.count_distinct(*short_digest(ORDER))).alias(s[4])),
         orders.agg(
             F.count_if(F.col(PLATFORM).isNull()).alias(s[5]),
             *[F.count_if(F.coalesce(r.predicate, F.lit(False))).alias(r.score_name) for r in order_rules()],
