@@ -6,7 +6,8 @@ import pytest
 from feeds import city_lookup, feed, line
 from pyspark.sql import functions as F
 
-from voucherflow.operators import cleaning, customers, quality
+from voucherflow.operators import cleaning, customers, quality, revenue
+from voucherflow.plans.views import monthly_view_sql, trailing_view_sql
 from voucherflow.schema import ORDER, PARENT, USER
 from voucherflow.sources import materialize, raw_union
 
@@ -36,3 +37,12 @@ def test_repeated_orders_are_counted_by_digests(spark, orders):
     card = quality.scorecard(twice, twice, twice, twice, twice, orders, customers.master_customer(orders, "2023-01-01"))
     assert f"hashpartitioning({ORDER}" not in card._jdf.queryExecution().executedPlan().toString()
     assert {r["check_name"][:2]: r["violations"] for r in card.collect()}["S5"] == 3
+
+
+def test_views_join_no_lines_and_agree_with_the_reports(spark, orders):
+    orders.createOrReplaceTempView("lines_of_views")
+    for sql, report in ((monthly_view_sql, revenue.monthly_revenue_mix), (trailing_view_sql, revenue.trailing_revenue_mix)):
+        view, expected = spark.sql(sql("lines_of_views")), report(orders)
+        assert "Join" not in view._jdf.queryExecution().executedPlan().toString()
+        assert view.dtypes == expected.dtypes
+        assert sorted(map(repr, view.collect())) == sorted(map(repr, expected.collect()))
