@@ -6,7 +6,7 @@ import pytest
 from feeds import city_lookup, feed, line
 from pyspark.sql import functions as F
 
-from voucherflow.operators import cleaning, customers, quality, revenue
+from voucherflow.operators import change_drivers, cleaning, customers, quality, revenue
 from voucherflow.plans.views import monthly_view_sql, trailing_view_sql
 from voucherflow.schema import ORDER, PARENT, USER
 from voucherflow.sources import materialize, raw_union
@@ -46,3 +46,10 @@ def test_views_join_no_lines_and_agree_with_the_reports(spark, orders):
         assert "Join" not in view._jdf.queryExecution().executedPlan().toString()
         assert view.dtypes == expected.dtypes
         assert sorted(map(repr, view.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_cells_of_revenue_keep_lines_together(spark, orders):
+    cells = change_drivers.revenue_cells(orders.withColumn("gross_bookings_usd", F.lit(1.0)), ("2021-01-01", "2021-12-31"), ("2022-01-01", "2022-12-31"))
+    assert f" {ORDER}" not in f" {shuffle_keys(cells)}"
+    got = {r["order_type"]: (r["order_lines"], r["before_usd"], r["after_usd"]) for r in cells.groupBy("order_type").sum().toDF("order_type", "order_lines", "before_usd", "after_usd").collect()}
+    assert got == {"activation": (3, 2.0, 1.0), "reactivation": (2, 0.0, 2.0), "retained": (9, 4.0, 5.0), None: (6, 3.0, 3.0)}

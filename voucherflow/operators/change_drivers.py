@@ -10,24 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherflow.operators.lifecycle import order_classification
-from voucherflow.schema import COUNTRY, DATE, ORDER, PLATFORM
+from voucherflow.schema import COUNTRY, DATE, PLATFORM, USER
 
 DIMENSIONS = (COUNTRY, PLATFORM, "order_type")
 # Segments that changed by at least this share of the largest change compete.
 NEAR_LARGEST = 0.8
 
 
-def revenue_cells(orders: DataFrame, valued: DataFrame, before: tuple[str, str], after: tuple[str, str]) -> DataFrame:
+def revenue_cells(valued: DataFrame, before: tuple[str, str], after: tuple[str, str]) -> DataFrame:
     """Lines and dollar gross of both periods per combination of dimensions.
 
-    ``valued`` has each line's ``gross_bookings_usd``. Periods include both their
-    days. The result is as large as there are combinations, however many orders.
+    ``valued`` has the order lines with their ``gross_bookings_usd``. Periods include both
+    their days. The result is as large as there are combinations, however many orders.
     """
-    within = lambda period: F.col(DATE).between(*(F.lit(dt.date.fromisoformat(day)) for day in period))
-    types = order_classification(orders).select(F.col(ORDER).alias("_typed"), "order_type")
-    values = valued.select(F.col(ORDER).alias("_valued"), F.coalesce("gross_bookings_usd", F.lit(0.0)).alias("usd"))
-    lines = orders.where(within(before) | within(after)).select(ORDER, DATE, COUNTRY, PLATFORM)
-    lines = lines.join(values, lines[ORDER].eqNullSafe(F.col("_valued"))).join(types, lines[ORDER].eqNullSafe(F.col("_typed")), "left")
+    within = lambda period: F.col("day").between(*(F.lit(dt.date.fromisoformat(day)) for day in period))
+    columns = (COUNTRY, PLATFORM, "day", "usd")
+    lines = valued.withColumns({"day": F.col(DATE), "usd": F.coalesce("gross_bookings_usd", F.lit(0.0))})
+    typed = order_classification(lines, keep=columns).select("order_type", *columns)
+    unknown = lines.where(F.col(USER).isNull()).select(F.lit(None).cast("string").alias("order_type"), *columns)
+    lines = typed.unionByName(unknown).where(within(before) | within(after))
     spent = lambda period: F.sum(F.when(within(period), F.col("usd")).otherwise(0.0))
     return lines.groupBy(*DIMENSIONS).agg(F.count(F.lit(1)).alias("order_lines"), spent(before).alias("before_usd"), spent(after).alias("after_usd"))
 

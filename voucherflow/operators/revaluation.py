@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voucherflow.functions import to_usd
+from voucherflow.operators.joins import broadcast_if_small
 from voucherflow.operators.reports import fx_rate_table
 from voucherflow.schema import COUNTRY, DATE, FX, GROSS, MARGIN, ORDER, VFM
 
@@ -30,19 +31,22 @@ def country_day_rates(orders: DataFrame, country_currency: DataFrame, rates: Dat
     return days.join(known, ["currency", "day"], "left").select("country", "day", "currency", "rate.rate_date", "rate.usd_per_unit")
 
 
-def fx_revaluation(orders: DataFrame, country_currency: DataFrame, rates: DataFrame) -> DataFrame:
-    """Gross, margin and VFM of every order line at the official rate.
+def fx_revaluation(orders: DataFrame, country_currency: DataFrame, rates: DataFrame, *keep: str) -> DataFrame:
+    """Gross, margin and VFM of every order line at the official rate, with the
+    columns named in ``keep``.
 
     A line without a currency, a date or an earlier official rate keeps its own
-    rate. ``orders`` is read twice, so it should be a stored table.
+    rate. ``orders`` is read several times, so it should be a stored table. Rates are
+    few, one per country and day, so lines stay where they are.
     """
-    per_day = country_day_rates(orders, country_currency, rates)
+    per_day = broadcast_if_small(country_day_rates(orders, country_currency, rates))
     same_day = (F.col(COUNTRY) == per_day["country"]) & F.col(DATE).eqNullSafe(per_day["day"])
     valued = orders.join(per_day, same_day, "left").withColumn(
         "usd_rate", F.when(F.col("rate_date").isNull(), F.col(FX)).otherwise(F.col("usd_per_unit"))
     )
     return valued.select(
         ORDER,
+        *keep,
         "currency",
         "rate_date",
         "usd_rate",

@@ -320,8 +320,8 @@ def revenue_change_drivers(
     """Segments that explain why dollar bookings changed from one year to the next."""
     inputs = Inputs(spark, data_dir)
     orders = inputs.stored("orders", USER, ORDER, DATE, COUNTRY, PLATFORM, FX, GROSS, MARGIN, VFM)
-    valued = revaluation.fx_revaluation(orders, inputs.table("country_currency"), inputs.table("fx_reference"))
-    cells = materialize(spark, change_drivers.revenue_cells(orders, valued, before, after), "revenue_change_drivers")
+    valued = revaluation.fx_revaluation(orders, inputs.table("country_currency"), inputs.table("fx_reference"), USER, DATE, COUNTRY, PLATFORM)
+    cells = materialize(spark, change_drivers.revenue_cells(valued, before, after), "revenue_change_drivers")
     return change_drivers.change_drivers(spark, cells)
 
 
