@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from feeds import city_lookup, feed, line
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from voucherflow.operators import change_drivers, cleaning, customers, quality, revenue
 from voucherflow.plans.views import monthly_view_sql, trailing_view_sql
 from voucherflow.schema import ORDER, PARENT, USER
-from voucherflow.sources import materialize, raw_union
+from voucherflow.sources import TableStore, materialize, raw_union
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +54,11 @@ def test_cells_of_revenue_keep_lines_together(spark, orders):
     assert f" {ORDER}" not in f" {shuffle_keys(cells)}"
     got = {r["order_type"]: (r["order_lines"], r["before_usd"], r["after_usd"]) for r in cells.groupBy("order_type").sum().toDF("order_type", "order_lines", "before_usd", "after_usd").collect()}
     assert got == {"activation": (3, 2.0, 1.0), "reactivation": (2, 0.0, 2.0), "retained": (9, 4.0, 5.0), None: (6, 3.0, 3.0)}
+
+
+def test_stored_ids_are_encoded_compactly(spark, workdir):
+    ids = spark.range(1000).selectExpr("sha2(string(id), 256) AS id").coalesce(1)
+    stored = TableStore(spark, workdir, catalog=False).write(ids, "ids")
+    footer = pq.ParquetFile(stored.inputFiles()[0].removeprefix("file://")).metadata
+    assert "DELTA_BYTE_ARRAY" in footer.row_group(0).column(0).encodings
+    assert sorted(stored.collect()) == sorted(ids.collect())

@@ -3,6 +3,7 @@
 from voucherflow.sources.feeds import FeedSchemaError, raw_union, read_feed, union_sources
 from voucherflow.sources.lookups import read_city_country, read_column_notes
 from voucherflow.sources.tables import (
+    COMPACT,
     TableStore,
     drop_finished_shuffles,
     ensure_checkpoint_dir,
@@ -16,6 +17,7 @@ from voucherflow.sources.tables import (
 )
 
 __all__ = [
+    "COMPACT",
     "FeedSchemaError",
     "TableStore",
     "drop_finished_shuffles",

@@ -24,9 +24,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-# Order ids and amounts hardly shrink with Spark's default, so tables would take
-# nearly twice the room.
-COMPRESSION = "zstd"
+# Order ids and amounts hardly shrink with Spark's defaults, so tables would take
+# nearly twice the room. The newer page format stores ids without their lengths between them.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "PARQUET_2_0"}
 
 
 def resolve_work_dir(spark: SparkSession, setting: str = "spark.sql.warehouse.dir") -> str:
@@ -102,7 +102,7 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     branch.
     """
     path = new_run_dir(spark, purpose)
-    df.write.option("compression", COMPRESSION).parquet(path)
+    df.write.options(**COMPACT).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -128,7 +128,7 @@ def working_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[Data
 
     def store(df: DataFrame) -> DataFrame:
         path = f"{folder}/{next(count)}"
-        df.write.option("compression", COMPRESSION).parquet(path)
+        df.write.options(**COMPACT).parquet(path)
         return spark.read.parquet(path)
 
     drop_finished_shuffles(spark)
@@ -180,7 +180,7 @@ class TableStore:
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """Replace table ``name`` with ``df`` and return a reader of the stored rows."""
         location = f"{self.path(name)}/{new_version(self.run)}"
-        df.write.option("compression", COMPRESSION).parquet(location)
+        df.write.options(**COMPACT).parquet(location)
         self.written.setdefault(name, []).append(location)
         if self.catalog:
             self._register(name, location)
