@@ -8,8 +8,9 @@ from feeds import city_lookup, feed, line
 from pyspark.sql import functions as F
 
 from voucherflow.operators import change_drivers, cleaning, customers, quality, revenue
+from voucherflow.plans import incremental
 from voucherflow.plans.views import monthly_view_sql, trailing_view_sql
-from voucherflow.schema import ORDER, PARENT, USER
+from voucherflow.schema import HISTORICAL, ORDER, PARENT, USER
 from voucherflow.sources import TableStore, materialize, raw_union
 
 
@@ -56,6 +57,12 @@ def test_cells_of_revenue_keep_lines_together(spark, orders):
     assert got == {"activation": (3, 2.0, 1.0), "reactivation": (2, 0.0, 2.0), "retained": (9, 4.0, 5.0), None: (6, 3.0, 3.0)}
 
 
+def test_stored_batches_are_compact(spark, workdir):
+    store = TableStore(spark, workdir, catalog=False)
+    history, _, _ = incremental.store_batch(store, {HISTORICAL: feed(spark, [line(order="1")])}, "first", first=True)
+    assert all(".zstd." in path for path in history.inputFiles())
+
+
 def test_stored_ids_are_encoded_compactly(spark, workdir):
     ids = spark.range(1000).selectExpr("sha2(string(id), 256) AS id").coalesce(1)
     stored = TableStore(spark, workdir, catalog=False).write(ids, "ids")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from voucherflow.operators import cleaning, customers
 from voucherflow.operators.joins import mark_candidates
 from voucherflow.schema import COUNTRY, HISTORICAL, ORDER, ORDERS_COLUMNS, RECENT, USER
-from voucherflow.sources import TableStore, ensure_checkpoint_dir, union_sources, working_tables
+from voucherflow.sources import COMPACT, TableStore, ensure_checkpoint_dir, union_sources, working_tables
 
 STANDARDISED_HISTORY = "incremental.standardised_batches"
 COUNTRIES = "incremental.latest_countries"
@@ -71,6 +71,7 @@ def store_batch(
     (
         standardised.withColumns({BATCH: F.lit(batch_id), NO_COUNTRY: F.col(COUNTRY).isNull().cast("int")})
         .write.mode("overwrite")
+        .options(**COMPACT)
         .option("partitionOverwriteMode", "static" if first else "dynamic")
         .partitionBy(BATCH, NO_COUNTRY)
         .parquet(path)
